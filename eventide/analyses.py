@@ -9,9 +9,11 @@ DataFrame; nothing is collected. The live forms of these analyses are in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide import tables as T
-from eventide.operators import traffic
+from eventide.operators import logins, marketing, orders, payments, traffic
+from eventide.sources import access_log
 from eventide.session import ensure_utc
 
 
@@ -60,3 +62,119 @@ def visitor_bitmap_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 def traffic_hourly(spark: SparkSession, base: str) -> DataFrame:
     return traffic.traffic_hourly(_events(spark, base, T.USER_BEHAVIOR))
+
+
+# --- web access log ----------------------------------------------------------
+
+def _requests(spark: SparkSession, base: str) -> DataFrame:
+    return access_log.ingest_access_log(T.read_raw(spark, base, T.ACCESS_LOG_LINES))
+
+
+def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return _requests(spark, base)
+
+
+def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return access_log.access_log_rejects(T.read_raw(spark, base, T.ACCESS_LOG_LINES))
+
+
+def url_view_counts(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return traffic.url_view_counts(_requests(spark, base))
+
+
+def hot_urls(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return traffic.hot_urls(_requests(spark, base))
+
+
+def hot_urls_report(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return traffic.hot_urls_report(_requests(spark, base))
+
+
+# --- app marketing and ads ---------------------------------------------------
+
+def marketing_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return marketing.marketing_by_channel(_events(spark, base, T.APP_MARKETING))
+
+
+def marketing_total(spark: SparkSession, base: str) -> DataFrame:
+    return marketing.marketing_total(_events(spark, base, T.APP_MARKETING))
+
+
+def _clicks_with_time(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    raw = T.read_raw(spark, base, T.AD_CLICK_LOG)
+    return raw.withColumn("_event_time", F.timestamp_seconds("ts"))
+
+
+def cap_ad_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Passed clicks with every column as stored (``ts`` stays epoch seconds)."""
+    return marketing.cap_ad_clicks(_clicks_with_time(spark, base), time_col="_event_time").drop("_event_time")
+
+
+def blacklist_warnings(spark: SparkSession, base: str) -> DataFrame:
+    return marketing.blacklist_warnings(_events(spark, base, T.AD_CLICK_LOG))
+
+
+def ad_clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
+    return marketing.ad_clicks_by_province(_events(spark, base, T.AD_CLICK_LOG))
+
+
+def ad_cap_by_province_day(spark: SparkSession, base: str) -> DataFrame:
+    return marketing.ad_cap_by_province_day(_events(spark, base, T.AD_CLICK_LOG))
+
+
+# --- logins ------------------------------------------------------------------
+
+def login_fail_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return logins.login_fail_alerts(_events(spark, base, T.LOGIN_LOG))
+
+
+def login_fail_pattern(spark: SparkSession, base: str) -> DataFrame:
+    return logins.login_fail_pattern(_events(spark, base, T.LOGIN_LOG))
+
+
+def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return logins.login_fail_bursts(_events(spark, base, T.LOGIN_LOG))
+
+
+# --- orders and payments -------------------------------------------------------
+
+def order_timeouts(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_timeouts(_events(spark, base, T.ORDER_LOG))
+
+
+def order_payment_status(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_payment_status(_events(spark, base, T.ORDER_LOG))
+
+
+def order_deadline_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_deadline_verdicts(_events(spark, base, T.ORDER_LOG))
+
+
+def _order_and_receipts(spark: SparkSession, base: str):
+    return _events(spark, base, T.ORDER_LOG), _events(spark, base, T.RECEIPT_LOG)
+
+
+def match_payments(spark: SparkSession, base: str) -> DataFrame:
+    return payments.match_payments(*_order_and_receipts(spark, base))
+
+
+def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
+    return payments.reconcile_payments(*_order_and_receipts(spark, base))
+
+
+def unmatched_payments(spark: SparkSession, base: str) -> DataFrame:
+    return payments.unmatched_payments(*_order_and_receipts(spark, base))
+
+
+def unmatched_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return payments.unmatched_receipts(*_order_and_receipts(spark, base))
+
+
+def order_settlement(spark: SparkSession, base: str) -> DataFrame:
+    return payments.order_settlement(*_order_and_receipts(spark, base))

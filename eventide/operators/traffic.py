@@ -228,3 +228,4 @@ SELECT make_timestamp(floor(ts / 3600)::BIGINT * 3600 * 1000000) AS window_start
        count(DISTINCT user_id) - count(DISTINCT {VISITOR_OFFSET_SQL}) AS undercount
 FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL
 """
+

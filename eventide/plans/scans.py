@@ -39,15 +39,18 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
 def bucket_of(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """A bucket number that rises with ``column`` and holds about ``rows_per_bucket`` rows.
 
-    Runs one small aggregate job (min, max, count of the column) to size the buckets.
+    Runs one small aggregate job (min, max, count of the column) to size the
+    buckets. Timestamps are bucketed by their microseconds since the epoch.
     """
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    kind = df.schema[column].dataType.typeName()
+    value = F.unix_micros(F.col(column)) if kind.startswith("timestamp") else F.col(column).cast("long")
+    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return F.lit(0).cast("long")
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return floor_div(F.col(column).cast("long") - F.lit(lo), width)
+    return floor_div(value - F.lit(lo), width)
 
 
 def prefix_aggregate(

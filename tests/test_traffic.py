@@ -3,7 +3,7 @@ import pytest
 from eventide import analyses
 from eventide.operators import traffic
 
-from conftest import assert_matches_sql, data_dir
+from helpers import assert_matches_sql, data_dir
 
 CASES = [
     ("item_view_counts", traffic.ITEM_VIEW_COUNTS_SQL),
