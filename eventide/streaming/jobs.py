@@ -3,7 +3,8 @@
 Each job reads its log as a stream, runs to the end of what is there
 (``availableNow``), marks the end of input and returns its final output
 table. Pass ``root`` to resume an earlier run from its checkpoints; pass
-``max_files_per_trigger`` to take the log a few files per micro-batch.
+``max_files_per_trigger`` to take the log a few files per micro-batch, and
+``seal=False`` when more of the log is still to come.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ from eventide.streaming.live import (
 class LiveRun:
     """Folders of one run of a live job: checkpoints and tables, under the shared state root."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None, max_files_per_trigger: int | None = None):
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None,
+                 max_files_per_trigger: int | None = None, seal: bool = True):
         ensure_utc(spark)
         self.spark = spark
+        self.seal = seal
         self.root = root or new_run_dir(spark, name)
         self.max_files = max_files_per_trigger
 
@@ -75,7 +78,7 @@ class LiveRun:
 
         stage = ArrivalStage(self.spark, self.root, micros("ts"), duration_micros(delay), with_time)
         stage.run(self.source(path), self.checkpoint("arrival")).awaitTermination()
-        if path_exists(self.spark, stage.stamped):
+        if self.seal and path_exists(self.spark, stage.stamped):
             stage.seal(stage.table())
         return stage
 
@@ -106,9 +109,10 @@ _RANKED_ITEMS = "window_end timestamp, rank int, item_id long, cnt long"
 _RANKED_URLS = "window_end timestamp, rank int, url string, cnt long"
 
 
-def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Top 3 viewed items of the last hour, every 5 minutes, appended as each window closes."""
-    run = LiveRun(spark, "hot_items_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "hot_items_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
         windows = open_windows(stage.stream(), "1 hour", "5 minutes", where=_views(), columns=["item_id"])
@@ -117,18 +121,20 @@ def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_f
     return run.read("output", _RANKED_ITEMS)
 
 
-def page_views_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def page_views_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Page views per hour, appended as each hour closes."""
-    run = LiveRun(spark, "page_views_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "page_views_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
         _windowed_counts_job(run, stage, [], "1 hour", None, where=_views(), count_name="pv")
     return run.read("output", "window_start timestamp, window_end timestamp, pv long")
 
 
-def unique_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def unique_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Exact distinct visitors per hour, appended as each hour closes."""
-    run = LiveRun(spark, "unique_visitors_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "unique_visitors_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
         windows = open_windows(stage.stream(), "1 hour", where=_views(), columns=["user_id"])
@@ -141,18 +147,20 @@ def unique_visitors_job(spark: SparkSession, base: str, root: str | None = None,
     return run.read("output", "window_start timestamp, window_end timestamp, uv long")
 
 
-def marketing_channel_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def marketing_channel_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """App promotion events per channel and behaviour over the last hour, every 10 seconds."""
-    run = LiveRun(spark, "marketing_channel_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "marketing_channel_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
     if path_exists(spark, stage.stamped):
         _windowed_counts_job(run, stage, ["channel", "behavior"], "1 hour", "10 seconds", where=_not_uninstall())
     return run.read("output", "window_start timestamp, window_end timestamp, channel string, behavior string, cnt long")
 
 
-def marketing_total_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def marketing_total_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Total app promotion events over the last hour, every 10 seconds."""
-    run = LiveRun(spark, "marketing_total_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "marketing_total_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
     if path_exists(spark, stage.stamped):
         _windowed_counts_job(
@@ -175,9 +183,10 @@ def _parse_and_quarantine(run: LiveRun):
     return prepare
 
 
-def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Top 5 URLs of the last 10 minutes every 5 s; 60 s delay, windows accept rows 60 s after closing."""
-    run = LiveRun(spark, "hot_urls_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "hot_urls_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
                          prepare=_parse_and_quarantine(run))
     if path_exists(spark, stage.stamped):
@@ -188,7 +197,8 @@ def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_fi
     return run.read("output", _RANKED_URLS)
 
 
-def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Every revised URL count of windows already closed on time, reopened by late rows.
 
     The URL counts run in update mode; a revision is kept when its window had
@@ -196,7 +206,7 @@ def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None,
     late row within the 60 s lateness changed its count. ``window_start,
     window_end, url, cnt, revision`` with ``revision`` the micro-batch number.
     """
-    run = LiveRun(spark, "hot_urls_revisions", root, max_files_per_trigger)
+    run = LiveRun(spark, "hot_urls_revisions", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
                          prepare=_parse_and_quarantine(run))
     if path_exists(spark, stage.stamped):
@@ -220,11 +230,12 @@ def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None,
     return run.read("output", "window_start timestamp, window_end timestamp, url string, cnt long, revision long")
 
 
-def access_log_ingest_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def access_log_ingest_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Typed requests from raw lines as they arrive; bad lines go to a quarantine table."""
     from eventide.sources import access_log
 
-    run = LiveRun(spark, "access_log_ingest_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "access_log_ingest_job", root, max_files_per_trigger, seal)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = access_log.parse_access_log(batch).persist()
@@ -236,11 +247,12 @@ def access_log_ingest_job(spark: SparkSession, base: str, root: str | None = Non
     return run.read("output", "seq long, ip string, user_id string, ts timestamp, method string, url string")
 
 
-def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Typed behaviour rows from a table of ``seq, line`` text lines read as a stream."""
     from eventide.sources import delimited
 
-    run = LiveRun(spark, "behavior_ingest_job", root, max_files_per_trigger)
+    run = LiveRun(spark, "behavior_ingest_job", root, max_files_per_trigger, seal)
     layout = delimited.USER_BEHAVIOR
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -257,8 +269,8 @@ def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None =
 
 # --- bitmap visitors ----------------------------------------------------------
 
-def _bloom_run(spark, base, root, max_files_per_trigger, name):
-    run = LiveRun(spark, name, root, max_files_per_trigger)
+def _bloom_run(spark, base, root, max_files_per_trigger, name, seal=True):
+    run = LiveRun(spark, name, root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
         windows = open_windows(stage.stream(), "1 hour", where=_views(),
@@ -303,17 +315,19 @@ def upsert_window_counts(new: DataFrame, increments: str, table: str, revisions:
     totals.unpersist()
 
 
-def bloom_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def bloom_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Per-hour bitmap visitor count, revised every micro-batch, kept one row per hour."""
-    run = _bloom_run(spark, base, root, max_files_per_trigger, "bloom_visitors_job")
+    run = _bloom_run(spark, base, root, max_files_per_trigger, "bloom_visitors_job", seal)
     return run.read("output", "window_start timestamp, window_end timestamp, uv long, hour long").select(
         "window_start", "window_end", "uv"
     )
 
 
-def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
     """Every revision of the per-hour bitmap visitor count: ``..., uv, revision``."""
-    run = _bloom_run(spark, base, root, max_files_per_trigger, "visitor_count_revisions")
+    run = _bloom_run(spark, base, root, max_files_per_trigger, "visitor_count_revisions", seal)
     return run.read("revisions", "window_start timestamp, window_end timestamp, uv long, revision long")
 
 
@@ -391,3 +405,139 @@ SELECT window_start, window_end,
                                   lambda h, c: (h * 61 + c) % 536870912)) AS uv
 FROM ({_UB_WINDOWS}) GROUP BY ALL
 """
+
+
+# --- logins, orders and payments ----------------------------------------------
+
+def _alerts(df: DataFrame, msg: str) -> DataFrame:
+    return df.select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("first_fail_ts"),
+        F.timestamp_micros("last_us").alias("last_fail_ts"),
+        F.lit(msg).alias("msg"),
+    )
+
+
+_ALERTS = "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
+
+
+def login_fail_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
+    """Alert on a login failure right after another within 2 s, in arrival order; late rows count."""
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "login_fail_job", root, max_files_per_trigger, seal)
+    rows = T.with_event_time(run.source(T.table_path(base, T.LOGIN_LOG))).select(
+        "user_id", "event_type", micros("ts").alias("event_us"), "seq"
+    )
+    alerts = rows.groupBy("user_id").applyInPandasWithState(
+        keyed.previous_failure_alerts(duration_micros("2 seconds")),
+        keyed.ALERT_SCHEMA, "last_type string, last_us long", "append", "NoTimeout",
+    )
+    run.sink(alerts, "alerts", batch_writer(run.table("output"), lambda b: _alerts(b, "login fail in 2 seconds")))
+    return run.read("output", _ALERTS)
+
+
+def login_fail_pattern_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
+    """Two adjacent login failures under 2 s apart in event-time order, 5 s of disorder allowed."""
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "login_fail_pattern_job", root, max_files_per_trigger, seal)
+    stage = run.arrivals(T.table_path(base, T.LOGIN_LOG), delay="5 seconds")
+    if path_exists(spark, stage.stamped):
+        kept = stage.stream().filter(
+            F.col("end_of_input") | F.col("wm_us").isNull() | (F.col("event_us") > F.col("wm_us"))
+        )
+        alerts = (
+            kept.withWatermark("ts", "6 seconds")
+            .select("user_id", "event_type", "event_us", "seq", "end_of_input", "ts")
+            .groupBy("user_id")
+            .applyInPandasWithState(
+                keyed.adjacent_failure_alerts(duration_micros("2 seconds")),
+                keyed.ALERT_SCHEMA,
+                "last_type string, last_us long, buf_us array<long>, buf_seq array<long>, buf_type array<string>",
+                "append", "EventTimeTimeout",
+            )
+        )
+        run.sink(alerts, "alerts", batch_writer(run.table("output"), lambda b: _alerts(b, "login fail")))
+    return run.read("output", _ALERTS)
+
+
+def order_timeout_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
+    """Each created order paid within 15 minutes or timed out; rows behind the watermark are dropped.
+
+    Paid orders go to the main output, timeouts to a side output
+    (``output/status=paid`` and ``output/status=timeout``).
+    """
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "order_timeout_job", root, max_files_per_trigger, seal)
+    stage = run.arrivals(T.table_path(base, T.ORDER_LOG))
+    if path_exists(spark, stage.stamped):
+        kept = stage.stream().filter(
+            F.col("end_of_input") | F.col("wm_us").isNull() | (F.col("event_us") >= F.col("wm_us"))
+        )
+        results = (
+            kept.withWatermark("ts", "1 second")
+            .select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts")
+            .groupBy("order_id")
+            .applyInPandasWithState(
+                keyed.payment_deadlines(duration_micros("15 minutes")),
+                keyed.ORDER_RESULT_SCHEMA, "pending array<long>", "append", "EventTimeTimeout",
+            )
+        )
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            target = f"{run.table('output')}/batch={batch_id}"
+            if not path_exists(spark, f"{target}/_SUCCESS"):
+                batch.filter(F.col("order_id").isNotNull()).write.mode("overwrite").partitionBy("status").parquet(target)
+
+        run.sink(results, "orders", write)
+    return run.read("output", "order_id long, status string").select("order_id", "status")
+
+
+def tx_join_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+        seal: bool = True) -> DataFrame:
+    """Join payments and receipts of one transaction within 5 s either side, as two streams.
+
+    Neither side sets a watermark: late rows still find their partners, and
+    the join keeps every row of both sides in its state.
+    """
+    from eventide.operators.payments import match_payments
+
+    run = LiveRun(spark, "tx_join_job", root, max_files_per_trigger, seal)
+    orders = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
+    receipts = T.with_event_time(run.source(T.table_path(base, T.RECEIPT_LOG)))
+    pairs = match_payments(orders, receipts)
+    run.sink(pairs, "join", batch_writer(run.table("output"), lambda b: b))
+    return run.read("output", "tx_id string, order_id long, pay_ts timestamp, pay_channel string, receipt_ts timestamp")
+
+
+LOGIN_FAIL_PATTERN_JOB_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5 AS wm FROM login_log
+  ) WHERE wm IS NULL OR ts > wm
+)
+SELECT user_id, make_timestamp(prev_t * 1000000) AS first_fail_ts, make_timestamp(t * 1000000) AS last_fail_ts,
+       'login fail' AS msg FROM (
+  SELECT user_id, event_type, ts AS t, lag(event_type) OVER w AS prev_type, lag(ts) OVER w AS prev_t
+  FROM kept WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+) WHERE event_type = 'fail' AND prev_type = 'fail' AND t - prev_t < 2
+"""
+
+ORDER_TIMEOUT_JOB_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM order_log
+  ) WHERE wm IS NULL OR ts >= wm
+)
+SELECT order_id, CASE WHEN nxt IS NOT NULL AND nxt - ts < 900 THEN 'paid' ELSE 'timeout' END AS status FROM (
+  SELECT order_id, event_type, ts,
+         min(CASE WHEN event_type = 'pay' THEN ts END)
+           OVER (PARTITION BY order_id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nxt
+  FROM kept
+) WHERE event_type = 'create'
+"""

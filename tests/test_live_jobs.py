@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from eventide.operators import logins, payments
 from eventide.streaming import jobs
 
 from helpers import assert_matches_sql, assert_same_rows, data_dir
@@ -16,6 +17,10 @@ CASES = [
     ("marketing_total_job", jobs.MARKETING_TOTAL_JOB_SQL),
     ("hot_urls_job", jobs.HOT_URLS_JOB_SQL),
     ("bloom_visitors_job", jobs.BLOOM_VISITORS_JOB_SQL),
+    ("login_fail_job", logins.LOGIN_FAIL_ALERTS_SQL),
+    ("login_fail_pattern_job", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
+    ("order_timeout_job", jobs.ORDER_TIMEOUT_JOB_SQL),
+    ("tx_join_job", payments.MATCH_PAYMENTS_SQL),
 ]
 
 
@@ -23,3 +28,38 @@ CASES = [
 def test_final_output_matches_reference_sql(spark, name, sql):
     base = data_dir("sf0.01")
     assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
+
+
+def _copy_ranges(spark, src_base, dst_base, table, parts, chunks):
+    """Append the given seq ranges (of ``parts``) of a table as separate files, in order."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(f"{src_base}/{table}.parquet")
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // parts + 1
+    for i in chunks:
+        chunk = df.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        chunk.coalesce(1).write.mode("append").parquet(f"{dst_base}/{table}.parquet")
+
+
+RESTARTS = [
+    ("hot_items_job", "user_behavior", jobs.HOT_ITEMS_JOB_SQL),
+    ("hot_urls_job", "access_log_lines", jobs.HOT_URLS_JOB_SQL),
+    ("login_fail_pattern_job", "login_log", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
+    ("order_timeout_job", "order_log", jobs.ORDER_TIMEOUT_JOB_SQL),
+    ("login_fail_job", "login_log", logins.LOGIN_FAIL_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,table,sql", RESTARTS, ids=[r[0] for r in RESTARTS])
+def test_stop_and_resume_gives_the_same_output(spark, tmp_path, name, table, sql):
+    """Half the log in one file per micro-batch, a stop, the rest after a restart."""
+    base = data_dir("sf0.01")
+    log = str(tmp_path / "logs")
+    root = str(tmp_path / "state")
+    job = getattr(jobs, name)
+    _copy_ranges(spark, base, log, table, 4, [0, 1])
+    job(spark, log, root=root, max_files_per_trigger=1, seal=False)
+    _copy_ranges(spark, base, log, table, 4, [2, 3])
+    out = job(spark, log, root=root, max_files_per_trigger=1)
+    assert_matches_sql(out, sql, base)
