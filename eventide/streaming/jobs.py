@@ -541,3 +541,160 @@ SELECT order_id, CASE WHEN nxt IS NOT NULL AND nxt - ts < 900 THEN 'paid' ELSE '
   FROM kept
 ) WHERE event_type = 'create'
 """
+
+
+def _watermarked_stream(run: LiveRun, base: str, table: str, lateness: str) -> DataFrame:
+    """The log with its arrival stage run and the end-of-input row, watermarked ``lateness`` behind."""
+    stage = run.arrivals(T.table_path(base, table))
+    return stage.stream().withWatermark("ts", lateness)
+
+
+def login_burst_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+                    seal: bool = True, lateness: str = "1 hour") -> DataFrame:
+    """Bursts of at least two login failures within 2 s that no other event cancels.
+
+    Rows wait up to ``lateness`` for earlier rows to arrive; each burst is
+    reported once the watermark passes its end.
+    """
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "login_burst_job", root, max_files_per_trigger, seal)
+    rows = _watermarked_stream(run, base, T.LOGIN_LOG, lateness)
+    bursts = rows.select("user_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
+        "user_id"
+    ).applyInPandasWithState(
+        keyed.failure_bursts(2, duration_micros("2 seconds")), keyed.BURST_SCHEMA,
+        "start long, last long, n long, buf_us array<long>, buf_seq array<long>, buf_fail array<boolean>",
+        "append", "EventTimeTimeout",
+    )
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("user_id").isNotNull()).select(
+            "user_id", F.timestamp_micros("first_us").alias("first_fail_ts"),
+            F.timestamp_micros("last_us").alias("last_fail_ts"), "fails",
+            F.lit("login fail in 2 seconds").alias("msg"),
+        )
+
+    run.sink(bursts, "bursts", batch_writer(run.table("output"), shape))
+    return run.read("output", "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, fails long, msg string")
+
+
+def order_status_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+                     seal: bool = True, lateness: str = "1 hour", retention: str = "1 day") -> DataFrame:
+    """Four-way payment status per order; ``paid`` to the main output, the rest to side outputs.
+
+    Every reported row is kept under ``output/status=<status>``; the returned
+    keyed table holds the latest row per order.
+    """
+    from pyspark.sql import Window
+
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "order_status_job", root, max_files_per_trigger, seal)
+    rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
+    statuses = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
+        "order_id"
+    ).applyInPandasWithState(
+        keyed.payment_status(duration_micros("15 minutes"), duration_micros(retention)), keyed.STATUS_SCHEMA,
+        "create long, pay long, last_status string, last_create long, last_pay long", "append", "EventTimeTimeout",
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{run.table('output')}/batch={batch_id}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            batch.filter(F.col("order_id").isNotNull()).withColumn("version", F.lit(batch_id).cast("long")) \
+                .write.mode("overwrite").partitionBy("status").parquet(target)
+
+    run.sink(statuses, "status", write)
+    changes = run.read("output", "order_id long, create_us long, pay_us long, status string, version long")
+    latest = Window.partitionBy("order_id").orderBy(F.col("version").desc())
+    return changes.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select(
+        "order_id", F.timestamp_micros("create_us").alias("create_ts"),
+        F.timestamp_micros("pay_us").alias("pay_ts"), "status",
+    )
+
+
+def order_deadline_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+                       seal: bool = True, lateness: str = "1 hour", retention: str = "1 day") -> DataFrame:
+    """At each order's deadline, 15 minutes after its create, report paid or timeout once."""
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "order_deadline_job", root, max_files_per_trigger, seal)
+    rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
+    verdicts = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
+        "order_id"
+    ).applyInPandasWithState(
+        keyed.deadline_verdicts(duration_micros("15 minutes"), duration_micros(retention)), keyed.VERDICT_SCHEMA,
+        "create long, pay long, done boolean", "append", "EventTimeTimeout",
+    )
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("order_id").isNotNull()).select(
+            "order_id", F.timestamp_micros("deadline_us").alias("deadline"), "status"
+        )
+
+    run.sink(verdicts, "verdicts", batch_writer(run.table("output"), shape))
+    return run.read("output", "order_id long, deadline timestamp, status string")
+
+
+def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+                     seal: bool = True, lateness: str = "1 hour") -> DataFrame:
+    """Pair payments with receipts within 5 s; matched pairs to the main output, leftovers to two side outputs."""
+    from eventide.functions.text import is_blank
+    from eventide.streaming import keyed
+
+    run = LiveRun(spark, "tx_reconcile_job", root, max_files_per_trigger, seal)
+    orders = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
+    receipts = T.with_event_time(run.source(T.table_path(base, T.RECEIPT_LOG)))
+    pays = orders.filter(~is_blank("tx_id")).select(
+        F.lit("pay").alias("side"), "tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"),
+        micros("ts").alias("event_us"), "seq", F.lit(False).alias("end_of_input"), "ts",
+    )
+    recs = receipts.select(
+        F.lit("receipt").alias("side"), "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel",
+        micros("ts").alias("event_us"), "seq", F.lit(False).alias("end_of_input"), "ts",
+    )
+    if seal:
+        # each side carries its own watermark, so each gets the end-of-input row
+        pays = pays.unionByName(_end_of_input_rows(run, pays, "pays"))
+        recs = recs.unionByName(_end_of_input_rows(run, recs, "receipts"))
+    both = pays.withWatermark("ts", lateness).unionByName(recs.withWatermark("ts", lateness))
+    results = both.groupBy("tx_id").applyInPandasWithState(
+        keyed.reconcile_transactions(duration_micros("5 seconds")), keyed.RECONCILE_SCHEMA,
+        "side array<string>, event_us array<long>, seq array<long>, order_id array<long>, "
+        "pay_channel array<string>, matched array<boolean>",
+        "append", "EventTimeTimeout",
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{run.table('output')}/batch={batch_id}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            batch.filter(F.col("tx_id").isNotNull()).write.mode("overwrite").partitionBy("status").parquet(target)
+
+    run.sink(results, "reconcile", write)
+    out = run.read("output", "tx_id string, order_id long, pay_us long, pay_channel string, receipt_us long, status string")
+    return out.select(
+        "tx_id", "order_id", F.timestamp_micros("pay_us").alias("pay_ts"), "pay_channel",
+        F.timestamp_micros("receipt_us").alias("receipt_ts"), "status",
+    )
+
+
+def _end_of_input_rows(run: LiveRun, like: DataFrame, name: str) -> DataFrame:
+    """A stream holding only the end-of-input row, shaped like ``like``."""
+    from eventide.streaming.arrival import END_OF_INPUT_US
+
+    path = run.table(f"end_of_input_{name}")
+    if not path_exists(run.spark, f"{path}/_SUCCESS"):
+        cols = []
+        for field in like.schema.fields:
+            if field.name == "event_us":
+                cols.append(F.lit(END_OF_INPUT_US).alias("event_us"))
+            elif field.name == "end_of_input":
+                cols.append(F.lit(True).alias("end_of_input"))
+            elif field.name == "ts":
+                cols.append(F.timestamp_micros(F.lit(END_OF_INPUT_US)).alias("ts"))
+            else:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        run.spark.range(1).select(*cols).write.mode("overwrite").parquet(path)
+    schema = run.spark.read.parquet(path).schema
+    return run.spark.readStream.schema(schema).parquet(path)

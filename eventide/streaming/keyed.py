@@ -138,3 +138,219 @@ def payment_deadlines(timeout_us: int):
             yield pd.DataFrame({"order_id": ids, "status": statuses})
 
     return process
+
+
+BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
+STATUS_SCHEMA = "order_id long, create_us long, pay_us long, status string"
+VERDICT_SCHEMA = "order_id long, deadline_us long, status string"
+RECONCILE_SCHEMA = "tx_id string, order_id long, pay_us long, pay_channel string, receipt_us long, status string"
+
+
+def failure_bursts(min_fails: int, span_us: int):
+    """Bursts of failures opened by a failure and spanning ``span_us``, cancelled by any other event.
+
+    Rows wait until the watermark passes them and are released in ``ts, seq``
+    order into a small state machine: the open burst (start, last, count).
+    A burst is reported once the watermark passes its span's end.
+    """
+
+    def process(key, frames, state):
+        if state.exists:
+            start, last, n, buf_us, buf_seq, buf_fail = state.get
+            buf = pd.DataFrame({"event_us": list(buf_us), "seq": list(buf_seq), "fail": list(buf_fail)})
+        else:
+            start, last, n = None, None, 0
+            buf = pd.DataFrame({"event_us": [], "seq": [], "fail": []})
+        if not state.hasTimedOut:
+            rows = _rows(frames)
+            if not rows.empty:
+                rows = rows[~rows["end_of_input"]]
+                rows = pd.DataFrame({"event_us": rows["event_us"], "seq": rows["seq"],
+                                     "fail": rows["event_type"] == FAIL})
+                buf = pd.concat([buf, rows], ignore_index=True)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        buf = buf.sort_values(["event_us", "seq"], kind="stable")
+        ready, rest = buf[buf["event_us"] <= wm_us], buf[buf["event_us"] > wm_us]
+        out = []
+        for t, failed in zip(ready["event_us"].tolist(), ready["fail"].tolist()):
+            t = int(t)
+            if n and t > start + span_us:
+                if n >= min_fails:
+                    out.append((start, last, n))
+                start, last, n = None, None, 0
+            if failed:
+                if n:
+                    last, n = t, n + 1
+                else:
+                    start, last, n = t, t, 1
+            elif n:
+                start, last, n = None, None, 0
+        if n and start + span_us <= wm_us:
+            if n >= min_fails:
+                out.append((start, last, n))
+            start, last, n = None, None, 0
+        if not n and rest.empty:
+            state.remove()
+        else:
+            state.update((start, last, n, [int(v) for v in rest["event_us"]], [int(v) for v in rest["seq"]],
+                          [bool(v) for v in rest["fail"]]))
+            wake = [int(rest["event_us"].min())] if not rest.empty else []
+            if n:
+                wake.append(start + span_us)
+            state.setTimeoutTimestamp(min(wake) // 1000 + 1)
+        if out:
+            yield pd.DataFrame({"user_id": [key[0]] * len(out), "first_us": [o[0] for o in out],
+                                "last_us": [o[1] for o in out], "fails": [o[2] for o in out]})
+
+    return process
+
+
+def payment_status(timeout_us: int, retention_us: int):
+    """Four-way payment status per order, revised as late rows arrive.
+
+    State: earliest create, earliest pay and the last reported row. Both seen:
+    ``paid`` or ``paid_late`` at once. A create alone becomes ``unpaid`` when
+    the watermark passes its deadline, a pay alone ``pay_without_create`` when
+    the watermark passes it. A changed row is reported again; the state is
+    dropped ``retention_us`` after the order's last event.
+    """
+
+    def process(key, frames, state):
+        create, pay, last_status, last_create, last_pay = state.get if state.exists else (None,) * 5
+        if not state.hasTimedOut:
+            rows = _rows(frames)
+            if not rows.empty:
+                rows = rows[~rows["end_of_input"]]
+                c = rows.loc[rows["event_type"] == CREATE, "event_us"]
+                p = rows.loc[rows["event_type"] == PAY, "event_us"]
+                if len(c):
+                    create = int(c.min()) if create is None else min(create, int(c.min()))
+                if len(p):
+                    pay = int(p.min()) if pay is None else min(pay, int(p.min()))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        status = None
+        if create is not None and pay is not None:
+            status = "paid" if pay < create + timeout_us else "paid_late"
+        elif create is not None and create + timeout_us <= wm_us:
+            status = "unpaid"
+        elif pay is not None and create is None and pay <= wm_us:
+            status = "pay_without_create"
+        report = status is not None and (status, create, pay) != (last_status, last_create, last_pay)
+        if report:
+            last_status, last_create, last_pay = status, create, pay
+        newest = max(v for v in (create, pay) if v is not None) if (create, pay) != (None, None) else None
+        if newest is None or (status is not None and newest + retention_us < wm_us):
+            if state.exists:
+                state.remove()
+        else:
+            state.update((create, pay, last_status, last_create, last_pay))
+            wake = [newest + retention_us]
+            if status is None and create is not None:
+                wake.append(create + timeout_us)
+            if status is None and create is None:
+                wake.append(pay)
+            state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if report:
+            yield pd.DataFrame({"order_id": [key[0]], "create_us": [create], "pay_us": [pay], "status": [status]})
+
+    return process
+
+
+def deadline_verdicts(timeout_us: int, retention_us: int):
+    """At each order's deadline, earliest create plus the timeout, report paid or timeout once.
+
+    The verdict's state stays ``retention_us`` past the deadline so that a
+    late row for a settled order is ignored rather than judged again.
+    """
+
+    def process(key, frames, state):
+        create, pay, done = state.get if state.exists else (None, None, False)
+        if not state.hasTimedOut:
+            rows = _rows(frames)
+            if not rows.empty:
+                rows = rows[~rows["end_of_input"]]
+                c = rows.loc[rows["event_type"] == CREATE, "event_us"]
+                p = rows.loc[rows["event_type"] == PAY, "event_us"]
+                if len(c):
+                    create = int(c.min()) if create is None else min(create, int(c.min()))
+                if len(p):
+                    pay = int(p.min()) if pay is None else min(pay, int(p.min()))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if done:
+            if create + timeout_us + retention_us <= wm_us:
+                state.remove()
+            return
+        if create is not None and create + timeout_us <= wm_us:
+            deadline = create + timeout_us
+            status = "paid" if pay is not None and pay <= deadline else "timeout"
+            state.update((create, pay, True))
+            state.setTimeoutTimestamp(max((deadline + retention_us) // 1000 + 1, wm_us // 1000 + 1))
+            yield pd.DataFrame({"order_id": [key[0]], "deadline_us": [deadline], "status": [status]})
+            return
+        state.update((create, pay, False))
+        if create is not None:
+            state.setTimeoutTimestamp((create + timeout_us) // 1000 + 1)
+
+    return process
+
+
+def reconcile_transactions(tolerance_us: int):
+    """Pair payments and receipts of one transaction id within the tolerance; report leftovers.
+
+    State: the rows that may still find a partner, with whether they matched.
+    Every new row is paired with every held row of the other side in range.
+    A row that can no longer match (the watermark is past its time plus the
+    tolerance) leaves the state, reported as unmatched if it never matched.
+    """
+    cols = ["side", "event_us", "seq", "order_id", "pay_channel", "matched"]
+
+    def process(key, frames, state):
+        if state.exists:
+            held = pd.DataFrame(dict(zip(cols, [list(v) for v in state.get])))
+        else:
+            held = pd.DataFrame({c: [] for c in cols})
+        out = []
+        if not state.hasTimedOut:
+            rows = _rows(frames)
+            if not rows.empty:
+                rows = rows[~rows["end_of_input"]].sort_values(["event_us", "seq"], kind="stable")
+                records = held.to_dict("records")
+                for r in rows.to_dict("records"):
+                    r = {c: r.get(c) for c in cols[:-1]}
+                    r["matched"] = False
+                    for h in records:
+                        if h["side"] != r["side"] and abs(int(h["event_us"]) - int(r["event_us"])) <= tolerance_us:
+                            pay, rec = (h, r) if h["side"] == "pay" else (r, h)
+                            out.append((key[0], pay["order_id"], pay["event_us"], rec["pay_channel"],
+                                        rec["event_us"], "matched"))
+                            h["matched"] = True
+                            r["matched"] = True
+                    records.append(r)
+                held = pd.DataFrame(records) if records else held
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if len(held):
+            gone = held["event_us"].astype("int64") + tolerance_us < wm_us
+            for r in held[gone].to_dict("records"):
+                if not r["matched"]:
+                    if r["side"] == "pay":
+                        out.append((key[0], r["order_id"], r["event_us"], None, None, "unmatched_pay"))
+                    else:
+                        out.append((key[0], None, None, r["pay_channel"], r["event_us"], "unmatched_receipt"))
+            held = held[~gone]
+        if len(held):
+            state.update(tuple(
+                [str(v) for v in held["side"]] if c == "side"
+                else [None if pd.isna(v) else int(v) for v in held[c]] if c in ("event_us", "seq", "order_id")
+                else [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in held[c]]
+                if c == "pay_channel" else [bool(v) for v in held[c]]
+                for c in cols
+            ))
+            state.setTimeoutTimestamp((int(held["event_us"].astype("int64").min()) + tolerance_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["tx_id", "order_id", "pay_us", "pay_channel", "receipt_us", "status"]).astype(
+                {"order_id": "Int64", "pay_us": "Int64", "receipt_us": "Int64"}
+            )
+
+    return process

@@ -63,3 +63,28 @@ def test_stop_and_resume_gives_the_same_output(spark, tmp_path, name, table, sql
     _copy_ranges(spark, base, log, table, 4, [2, 3])
     out = job(spark, log, root=root, max_files_per_trigger=1)
     assert_matches_sql(out, sql, base)
+
+
+KEYED = [
+    ("order_status_job", "ORDER_PAYMENT_STATUS_SQL"),
+    ("order_deadline_job", "ORDER_DEADLINE_VERDICTS_SQL"),
+    ("tx_reconcile_job", "RECONCILE_PAYMENTS_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql_name", KEYED, ids=[k[0] for k in KEYED])
+def test_keyed_jobs_converge_to_the_batch_result(spark, name, sql_name):
+    from eventide.operators import orders
+
+    base = data_dir("sf0.01")
+    sql = getattr(orders, sql_name, None) or getattr(payments, sql_name)
+    assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
+
+
+def test_login_burst_job_equals_batch_bursts(spark):
+    from eventide import analyses
+
+    base = data_dir("sf0.01")
+    live = jobs.login_burst_job(spark, base).toPandas()
+    batch = analyses.login_fail_bursts(spark, base).toPandas()
+    assert_same_rows(live, batch)
