@@ -38,7 +38,7 @@ def hot_items_report(df: DataFrame, n: int = 3, size: str = "1 hour", slide: str
 
 def url_view_counts(requests: DataFrame, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
     """Requests per URL in sliding windows, every method alike: ``..., url, cnt``."""
-    return window_count(requests, ["url"], size, slide)
+    return window_count(requests, ["url"], size, slide, compact_text=True)
 
 
 def hot_urls(requests: DataFrame, n: int = 5, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
@@ -98,19 +98,13 @@ def unique_visitors_bloom(
 ) -> DataFrame:
     """Visitors per window as the number of set bits of a one-hash bitmap: ``..., uv``.
 
-    Each window's bitmap is built in 32768-bit chunks with Spark's bitmap
-    aggregates, so partial bitmaps merge before the shuffle. Two visitors on one
-    bit count once, so the count never exceeds the exact one.
+    The number of set bits is the number of distinct bit positions among the
+    window's visitors, counted with Spark's two-level distinct aggregation
+    (distinct (window, position) pairs first, then a count per window). Two
+    visitors on one bit count once, so the count never exceeds the exact one.
     """
-    # bitmap positions are 1-based in Spark's bitmap functions
-    pos = visitor_offset("user_id", bits, seed) + F.lit(1)
-    chunks = (
-        _hourly(df, size)
-        .select("_start", pos.alias("_pos"))
-        .groupBy("_start", F.bitmap_bucket_number("_pos").alias("_chunk"))
-        .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_pos"))).alias("_set"))
-    )
-    return chunks.groupBy("_start").agg(F.sum("_set").alias("uv")).select(*_bounds(size), "uv")
+    offsets = _hourly(df, size).select("_start", visitor_offset("user_id", bits, seed).alias("_off"))
+    return offsets.groupBy("_start").agg(F.count_distinct("_off").alias("uv")).select(*_bounds(size), "uv")
 
 
 def running_unique_visitors(

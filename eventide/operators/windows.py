@@ -38,13 +38,19 @@ def window_count(
     *,
     time_col: str = "ts",
     count_name: str = "cnt",
+    compact_text: bool = False,
 ) -> DataFrame:
     """Rows per (window, keys): ``window_start, window_end, *keys, cnt``.
 
     Only windows holding at least one row appear. ``slide=None`` gives tumbling
-    windows. A null key is a group of its own.
+    windows. A null key is a group of its own. With ``compact_text`` long text
+    keys (URLs, say) travel through the window expansion as a pair of 64-bit
+    hashes and are put back from a dictionary of the distinct keys at the end,
+    so the expanded rows stay narrow.
     """
     keys = list(keys)
+    if compact_text and keys:
+        return _window_count_compact(df, keys, size, slide, time_col, count_name)
     size_us = duration_micros(size)
     slide_us = duration_micros(slide) if slide is not None else size_us
     if size_us <= 0 or slide_us <= 0:
@@ -71,6 +77,18 @@ def window_count(
     )
 
 
+def _window_count_compact(df, keys, size, slide, time_col, count_name):
+    hashed = []
+    for i, k in enumerate(keys):
+        hashed += [F.xxhash64(F.col(k)).alias(f"_h{i}a"), F.xxhash64(F.lit("~"), F.col(k)).alias(f"_h{i}b")]
+    codes = [c for i in range(len(keys)) for c in (f"_h{i}a", f"_h{i}b")]
+    narrow = df.select(*hashed, *keys, time_col)
+    dictionary = narrow.select(*codes, *keys).distinct()
+    counts = window_count(narrow.select(*codes, time_col), codes, size, slide, time_col=time_col,
+                          count_name=count_name)
+    return counts.join(dictionary, codes, "inner").select("window_start", "window_end", *keys, count_name)
+
+
 def _window_count_general(df, keys, size, slide, time_col, count_name):
     win = F.window(time_col, size, slide) if slide is not None else F.window(time_col, size)
     return (
