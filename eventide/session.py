@@ -7,11 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Event times are epoch based; every job reads and prints them in UTC.
+# Joins broadcast a side only once its size has been measured at run time:
+# the planner's static estimate is switched off, adaptive execution decides.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+}
+
+# Settings every analysis relies on, applied to whatever session runs it.
+REQUIRED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 
@@ -28,8 +40,9 @@ def build_session(master: str | None = None, app: str = "eventide", **conf: str)
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; windows and days are UTC based."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session to UTC (windows and days are UTC based) and to measured broadcasts."""
+    for key, value in REQUIRED.items():
+        spark.conf.set(key, value)
 
 
 def state_root(spark: SparkSession) -> str:
