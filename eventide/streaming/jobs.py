@@ -28,6 +28,13 @@ from eventide.streaming.live import (
 )
 
 
+def _ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value, so workers need not import the package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 class LiveRun:
     """Folders of one run of a live job: checkpoints and tables, under the shared state root."""
 
@@ -426,6 +433,8 @@ def login_fail_job(spark: SparkSession, base: str, root: str | None = None, max_
     """Alert on a login failure right after another within 2 s, in arrival order; late rows count."""
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "login_fail_job", root, max_files_per_trigger, seal)
     rows = T.with_event_time(run.source(T.table_path(base, T.LOGIN_LOG))).select(
         "user_id", "event_type", micros("ts").alias("event_us"), "seq"
@@ -443,6 +452,8 @@ def login_fail_pattern_job(spark: SparkSession, base: str, root: str | None = No
     """Two adjacent login failures under 2 s apart in event-time order, 5 s of disorder allowed."""
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "login_fail_pattern_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.LOGIN_LOG), delay="5 seconds")
     if path_exists(spark, stage.stamped):
@@ -473,6 +484,8 @@ def order_timeout_job(spark: SparkSession, base: str, root: str | None = None, m
     """
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "order_timeout_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ORDER_LOG))
     if path_exists(spark, stage.stamped):
@@ -558,6 +571,8 @@ def login_burst_job(spark: SparkSession, base: str, root: str | None = None, max
     """
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "login_burst_job", root, max_files_per_trigger, seal)
     rows = _watermarked_stream(run, base, T.LOGIN_LOG, lateness)
     bursts = rows.select("user_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
@@ -590,6 +605,8 @@ def order_status_job(spark: SparkSession, base: str, root: str | None = None, ma
 
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "order_status_job", root, max_files_per_trigger, seal)
     rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
     statuses = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
@@ -619,6 +636,8 @@ def order_deadline_job(spark: SparkSession, base: str, root: str | None = None,
     """At each order's deadline, 15 minutes after its create, report paid or timeout once."""
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "order_deadline_job", root, max_files_per_trigger, seal)
     rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
     verdicts = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
@@ -643,6 +662,8 @@ def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, ma
     from eventide.functions.text import is_blank
     from eventide.streaming import keyed
 
+    _ship_by_value(keyed)
+
     run = LiveRun(spark, "tx_reconcile_job", root, max_files_per_trigger, seal)
     orders = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
     receipts = T.with_event_time(run.source(T.table_path(base, T.RECEIPT_LOG)))
