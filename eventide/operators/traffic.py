@@ -157,7 +157,7 @@ def traffic_hourly(
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, ts in epoch seconds.
+# Oracle SQL (DuckDB) over the raw tables, ts in epoch seconds.
 ITEM_VIEW_COUNTS_SQL = """
 SELECT make_timestamp((floor(ts / 300)::BIGINT + k + 1 - 12) * 300 * 1000000) AS window_start,
        make_timestamp((floor(ts / 300)::BIGINT + k + 1) * 300 * 1000000) AS window_end,

@@ -338,7 +338,7 @@ def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = N
     return run.read("revisions", "window_start timestamp, window_end timestamp, uv long, revision long")
 
 
-# Reference SQL (DuckDB) for the final outputs. The watermark at a row is the
+# Oracle SQL (DuckDB) for the final outputs. The watermark at a row is the
 # greatest event time among rows of smaller seq, minus the delay.
 def _arrival_windows_sql(source: str, ts_us: str, size_us: int, slide_us: int, *, delay_us: int = 0,
                          late_us: int = 0, where: str = "TRUE", cols: str = "") -> str:

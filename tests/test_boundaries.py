@@ -125,3 +125,21 @@ def test_delimited_lines_trim_fields_and_reject_bad_numbers(spark):
     assert [(r.seq, r.item_id, r.behavior) for r in good] == [(0, 1001, "pv"), (4, 1, "PV")]
     orders_df = spark.createDataFrame([(0, "1,create, ,5"), (1, "1,pay,tx9,6")], "seq long, line string")
     assert [r.tx_id for r in delimited.ingest_orders(orders_df).orderBy("seq").collect()] == [None, "tx9"]
+
+
+def test_route_outputs_writes_each_status_to_its_own_folder(spark, tmp_path):
+    from eventide.sources.sinks import route_outputs
+
+    df = spark.createDataFrame([(1, "paid"), (2, "timeout"), (3, "paid")], "order_id long, status string")
+    route_outputs(df, "status", str(tmp_path / "out"))
+    paid = spark.read.parquet(str(tmp_path / "out" / "status=paid"))
+    assert sorted(r.order_id for r in paid.collect()) == [1, 3]
+
+
+def test_read_lines_keeps_file_order(spark, tmp_path):
+    from eventide.sources.lines import read_lines
+
+    path = tmp_path / "app.log"
+    path.write_text("first\nsecond\nthird\n")
+    rows = read_lines(spark, str(path)).orderBy("arrival").collect()
+    assert [r.line for r in rows] == ["first", "second", "third"]

@@ -1,4 +1,4 @@
-"""Live jobs: final outputs against reference SQL, and restarts mid-stream."""
+"""Live jobs: final outputs against oracle SQL, and restarts mid-stream."""
 
 import os
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_final_output_matches_reference_sql(spark, name, sql):
+def test_final_output_matches_oracle_sql(spark, name, sql):
     base = data_dir("sf0.01")
     assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
 

@@ -20,6 +20,16 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, sql, sf):
+def test_matches_oracle_sql(spark, name, sql, sf):
     base = data_dir(sf)
     assert_matches_sql(getattr(analyses, name)(spark, base), sql, base)
+
+
+def test_sketch_is_within_five_percent_of_the_exact_count(spark):
+    base = data_dir("sf0.01")
+    exact = analyses.unique_visitors(spark, base)
+    est = analyses.unique_visitors_sketch(spark, base)
+    joined = exact.join(est, ["window_start", "window_end"], "full_outer").collect()
+    assert len(joined) == exact.count()
+    for row in joined:
+        assert abs(row.uv_estimate - row.uv) <= 0.05 * row.uv
