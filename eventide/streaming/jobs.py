@@ -719,3 +719,90 @@ def _end_of_input_rows(run: LiveRun, like: DataFrame, name: str) -> DataFrame:
         run.spark.range(1).select(*cols).write.mode("overwrite").parquet(path)
     schema = run.spark.read.parquet(path).schema
     return run.spark.readStream.schema(schema).parquet(path)
+
+
+# --- ad clicks ----------------------------------------------------------------
+
+def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+               seal: bool = True, lateness: str = "1 day", max_clicks: int = 100) -> DataFrame:
+    """Daily click cap, warnings to a side table, then passed clicks per province every 5 s over the last hour.
+
+    Three stages. The arrival stage stamps every click. The cap stage keys
+    clicks by (user, ad, UTC day), releases each once its rank is final
+    (``lateness`` bounds how late a click may arrive) and writes passed
+    clicks to ``tables/passed`` and warnings to ``tables/warnings``. The
+    province stage runs its own arrival stage over the passed clicks, so a
+    passed click counts in a window only if the window ends after every
+    earlier passed click, and appends each window once it has closed.
+    """
+    from pyspark.sql import Window
+
+    from eventide.operators.marketing import WARNING
+    from eventide.streaming import keyed
+
+    _ship_by_value(keyed)
+
+    keep = max_clicks + 1
+    group = ["user_id", "ad_id", "_day"]
+
+    def first_of_group(rows: DataFrame, batch_id: int) -> DataFrame:
+        # within one batch, a click behind ``keep`` others of its group is dropped for certain
+        order = Window.partitionBy(*group).orderBy("ts", "seq")
+        day = F.floor(micros("ts") / F.lit(keyed.DAY_US)).cast("long")
+        return rows.withColumn("_day", day).withColumn("_batch_rank", F.row_number().over(order))
+
+    run = LiveRun(spark, "ad_geo_job", root, max_files_per_trigger, seal)
+    clicks = run.arrivals(T.table_path(base, T.AD_CLICK_LOG), prepare=first_of_group)
+    if not path_exists(spark, clicks.stamped):
+        return run.read("output", _PROVINCE_COUNTS)
+    candidates = clicks.stream().filter(F.col("end_of_input") | (F.col("_batch_rank") <= keep))
+    decided = candidates.withWatermark("ts", "0 seconds").select(
+        "user_id", "ad_id", F.col("_day").alias("day"), "province", "city", "event_us", "seq", "wm_us",
+        "end_of_input", "ts",
+    ).groupBy("user_id", "ad_id", "day").applyInPandasWithState(
+        keyed.click_cap(max_clicks, duration_micros(lateness)), keyed.CLICK_CAP_SCHEMA,
+        "t_us array<long>, t_seq array<long>, t_prov array<string>, t_city array<string>, "
+        "t_rel array<long>, t_done array<boolean>, passed long, warned boolean",
+        "append", "EventTimeTimeout",
+    )
+    passed_path, warnings_path = run.table("passed"), run.table("warnings")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.filter(F.col("kind").isNotNull()).persist()
+        write_once(batch.filter(F.col("kind") == "pass").select(
+            "user_id", "ad_id", "province", "city", F.timestamp_micros("event_us").alias("ts"), "seq",
+        ), f"{passed_path}/batch={batch_id}")
+        write_once(batch.filter(F.col("kind") == "warn").select(
+            "user_id", "ad_id", F.date_from_unix_date("day").alias("day"),
+            F.timestamp_micros("event_us").alias("ts"),
+            F.lit(WARNING.replace("100", str(max_clicks))).alias("msg"),
+        ), f"{warnings_path}/batch={batch_id}")
+        batch.unpersist()
+
+    run.sink(decided, "cap", split)
+    if not path_exists(spark, passed_path):
+        return run.read("output", _PROVINCE_COUNTS)
+    # One cap batch is one arrival-order stretch spread over several files, so
+    # the province stage takes whole cap batches: no file limit per trigger.
+    province = ArrivalStage(spark, f"{run.root}/province", micros("ts"))
+    passed = spark.readStream.schema(spark.read.parquet(passed_path).schema).parquet(passed_path)
+    province.run(passed, run.checkpoint("province_arrival")).awaitTermination()
+    if run.seal and path_exists(spark, province.stamped):
+        province.seal(province.table())
+    if path_exists(spark, province.stamped):
+        _windowed_counts_job(run, province, ["province"], "1 hour", "5 seconds", where=None)
+    return run.read("output", _PROVINCE_COUNTS)
+
+
+_PROVINCE_COUNTS = "window_start timestamp, window_end timestamp, province string, cnt long"
+
+
+def _ad_geo_job_sql() -> str:
+    from eventide.operators.marketing import CAP_AD_CLICKS_SQL
+
+    windows = _arrival_windows_sql(f"({CAP_AD_CLICKS_SQL})", "ts * 1000000", _HOUR, 5_000_000, cols="province")
+    return f"SELECT window_start, window_end, province, count(*) AS cnt FROM ({windows}) GROUP BY ALL"
+
+
+# Passed clicks per province and window; the watermark runs over passed clicks only.
+AD_GEO_JOB_SQL = _ad_geo_job_sql()

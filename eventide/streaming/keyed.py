@@ -354,3 +354,96 @@ def reconcile_transactions(tolerance_us: int):
             )
 
     return process
+
+
+CLICK_CAP_SCHEMA = (
+    "kind string, user_id long, ad_id long, day long, province string, city string, event_us long, seq long"
+)
+DAY_US = 86_400_000_000
+
+
+def click_cap(max_clicks: int, lateness_us: int):
+    """The daily click cap per (user, ad, UTC day), decided in ``ts, seq`` order.
+
+    A click is released once the watermark passes ``release_us``: the greatest
+    event time among clicks up to and including it in arrival order, plus the
+    lateness. By then every click of its group that precedes it in ``ts, seq``
+    order has arrived (within the lateness), so its rank is final; and since
+    ``release_us`` never falls along the arrival order, every micro-batch
+    releases a whole arrival-order stretch of clicks.
+
+    The state keeps only the group's first ``max_clicks + 1`` clicks: any
+    other click has ``max_clicks`` clicks before it and is dropped at once.
+    Released clicks stay in the list, so a click arriving after its lateness
+    is dropped rather than overturning an earlier release. Output rows are
+    ``pass`` for clicks within the cap and one ``warn`` at the click after
+    it. The state of a day goes once the watermark passes the day's end plus
+    the lateness; clicks of that day arriving later are dropped.
+    """
+    keep = max_clicks + 1
+    cols = ["event_us", "seq", "province", "city", "release_us", "done"]
+
+    def process(key, frames, state):
+        user_id, ad_id, day = key
+        if pd.isna(user_id) or pd.isna(ad_id) or pd.isna(day):
+            return
+        closes_us = (int(day) + 1) * DAY_US + lateness_us
+        if state.exists:
+            t_us, t_seq, t_prov, t_city, t_rel, t_done, passed, warned = state.get
+            top = pd.DataFrame({"event_us": list(t_us), "seq": list(t_seq), "province": list(t_prov),
+                                "city": list(t_city), "release_us": list(t_rel), "done": list(t_done)})
+        else:
+            passed, warned = 0, False
+            top = pd.DataFrame({c: [] for c in cols})
+        if not state.hasTimedOut:
+            rows = _rows(frames)
+            if not rows.empty:
+                rows = rows[~rows["end_of_input"]]
+                # too late: the day's state may already be gone
+                rows = rows[rows["wm_us"].isna() | (rows["wm_us"] < closes_us)]
+                rel = rows[["wm_us", "event_us"]].max(axis=1).astype("int64") + lateness_us
+                new = pd.DataFrame({"event_us": rows["event_us"], "seq": rows["seq"],
+                                    "province": rows["province"], "city": rows["city"],
+                                    "release_us": rel, "done": False})
+                top = pd.concat([top, new], ignore_index=True)
+        top = top.sort_values(["event_us", "seq"], kind="stable").reset_index(drop=True)
+        if len(top) > keep:
+            # released clicks stay; the latest open ones go first
+            open_rank = (~top["done"].astype(bool)).cumsum()
+            room = keep - int(top["done"].astype(bool).sum())
+            top = top[top["done"].astype(bool) | (open_rank <= max(room, 0))].reset_index(drop=True)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        out = []
+        for i in range(len(top)):
+            if top.at[i, "done"] or int(top.at[i, "release_us"]) > wm_us:
+                continue
+            top.at[i, "done"] = True
+            if i < max_clicks and passed < max_clicks:
+                passed += 1
+                out.append("pass")
+            elif i == max_clicks and not warned:
+                warned = True
+                out.append("warn")
+            else:
+                out.append(None)
+            if out[-1] is not None:
+                out[-1] = (out[-1], int(top.at[i, "event_us"]), int(top.at[i, "seq"]),
+                           top.at[i, "province"], top.at[i, "city"])
+        out = [o for o in out if o is not None]
+        waiting = top[~top["done"].astype(bool)]
+        if waiting.empty and wm_us >= closes_us:
+            state.remove()
+        else:
+            state.update(([int(v) for v in top["event_us"]], [int(v) for v in top["seq"]],
+                          list(top["province"]), list(top["city"]), [int(v) for v in top["release_us"]],
+                          [bool(v) for v in top["done"]], passed, warned))
+            wake = int(waiting["release_us"].min()) if not waiting.empty else closes_us
+            state.setTimeoutTimestamp(wake // 1000 + 1)
+        if out:
+            yield pd.DataFrame({
+                "kind": [o[0] for o in out], "user_id": [user_id] * len(out), "ad_id": [ad_id] * len(out),
+                "day": [day] * len(out), "province": [o[3] for o in out], "city": [o[4] for o in out],
+                "event_us": [o[1] for o in out], "seq": [o[2] for o in out],
+            })
+
+    return process

@@ -21,6 +21,7 @@ CASES = [
     ("login_fail_pattern_job", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
     ("order_timeout_job", jobs.ORDER_TIMEOUT_JOB_SQL),
     ("tx_join_job", payments.MATCH_PAYMENTS_SQL),
+    ("ad_geo_job", jobs.AD_GEO_JOB_SQL),
 ]
 
 
@@ -48,6 +49,7 @@ RESTARTS = [
     ("login_fail_pattern_job", "login_log", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
     ("order_timeout_job", "order_log", jobs.ORDER_TIMEOUT_JOB_SQL),
     ("login_fail_job", "login_log", logins.LOGIN_FAIL_ALERTS_SQL),
+    ("ad_geo_job", "ad_click_log", jobs.AD_GEO_JOB_SQL),
 ]
 
 
@@ -88,3 +90,18 @@ def test_login_burst_job_equals_batch_bursts(spark):
     live = jobs.login_burst_job(spark, base).toPandas()
     batch = analyses.login_fail_bursts(spark, base).toPandas()
     assert_same_rows(live, batch)
+
+
+def test_ad_geo_job_warnings_equal_the_batch_warnings(spark, tmp_path):
+    from eventide.operators import marketing
+
+    base = data_dir("sf0.01")
+    root = str(tmp_path / "state")
+    jobs.ad_geo_job(spark, base, root=root)
+    warnings = spark.read.parquet(f"{root}/tables/warnings").drop("batch")
+    assert_matches_sql(warnings, marketing.BLACKLIST_WARNINGS_SQL, base)
+
+
+def test_ad_geo_job_on_rows_with_nulls_and_copies(spark):
+    base = data_dir("odd")
+    assert_matches_sql(jobs.ad_geo_job(spark, base), jobs.AD_GEO_JOB_SQL, base)
