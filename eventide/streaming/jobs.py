@@ -390,15 +390,23 @@ FROM ({_MK_WINDOWS}) GROUP BY window_start, window_end
 """
 
 
-def _hot_urls_job_sql() -> str:
+def _hot_url_counts_job_sql() -> str:
     from eventide.sources.access_log import INGEST_ACCESS_LOG_SQL
 
     windows = _arrival_windows_sql(f"({INGEST_ACCESS_LOG_SQL})", "epoch_us(ts)", 600_000_000, 5_000_000,
                                    delay_us=60_000_000, late_us=60_000_000, cols="url")
+    return f"SELECT window_start, window_end, url, count(*) AS cnt FROM ({windows}) GROUP BY ALL"
+
+
+# Final requests per URL and 10-minute window of the live URL job, late rows included.
+HOT_URL_COUNTS_JOB_SQL = _hot_url_counts_job_sql()
+
+
+def _hot_urls_job_sql() -> str:
     return f"""
 SELECT window_end, rank::INTEGER AS rank, url, cnt FROM (
   SELECT window_end, url, cnt, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rank
-  FROM (SELECT window_end, url, count(*) AS cnt FROM ({windows}) GROUP BY ALL)
+  FROM ({HOT_URL_COUNTS_JOB_SQL})
 ) WHERE rank <= 5
 """
 

@@ -105,3 +105,44 @@ def test_ad_geo_job_warnings_equal_the_batch_warnings(spark, tmp_path):
 def test_ad_geo_job_on_rows_with_nulls_and_copies(spark):
     base = data_dir("odd")
     assert_matches_sql(jobs.ad_geo_job(spark, base), jobs.AD_GEO_JOB_SQL, base)
+
+
+def _revisions_grow_to_the_final_count(revisions, final, keys, count):
+    """Counts only grow across revisions of a key, and its last revision is the final count."""
+    revisions = revisions.sort_values([*keys, "revision"])
+    for _, group in revisions.groupby(keys):
+        values = group[count].tolist()
+        assert values == sorted(values)
+        assert group["revision"].is_unique
+    last = revisions.groupby(keys, as_index=False).last()[[*keys, count]]
+    merged = last.merge(final, on=keys, how="left", suffixes=("", "_final"))
+    assert merged[f"{count}_final"].notna().all()
+    assert (merged[count] == merged[f"{count}_final"]).all()
+
+
+def test_visitor_count_revisions_rise_to_the_final_hourly_count(spark, tmp_path):
+    from helpers import duckdb_result
+
+    base = data_dir("sf0.01")
+    log = str(tmp_path / "logs")
+    root = str(tmp_path / "state")
+    _copy_ranges(spark, base, log, "user_behavior", 4, [0, 1])
+    jobs.visitor_count_revisions(spark, log, root=root, seal=False)
+    _copy_ranges(spark, base, log, "user_behavior", 4, [2, 3])
+    revisions = jobs.visitor_count_revisions(spark, log, root=root).toPandas()
+    final = duckdb_result(jobs.BLOOM_VISITORS_JOB_SQL, base)
+    assert revisions["revision"].nunique() > 1
+    _revisions_grow_to_the_final_count(revisions, final, ["window_end"], "uv")
+    assert set(final["window_end"].astype("datetime64[us]")) == set(revisions["window_end"].astype("datetime64[us]"))
+
+
+def test_hot_url_revisions_are_late_updates_of_closed_windows(spark):
+    from helpers import duckdb_result
+
+    base = data_dir("sf0.01")
+    revisions = jobs.hot_urls_revisions(spark, base).toPandas()
+    final = duckdb_result(jobs.HOT_URL_COUNTS_JOB_SQL, base)
+    assert len(revisions) > 0
+    for frame in (revisions, final):
+        frame["window_end"] = frame["window_end"].astype("datetime64[us]")
+    _revisions_grow_to_the_final_count(revisions, final, ["window_end", "url"], "cnt")
