@@ -753,17 +753,26 @@ def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_file
     keep = max_clicks + 1
     group = ["user_id", "ad_id", "_day"]
 
-    def first_of_group(rows: DataFrame, batch_id: int) -> DataFrame:
-        # within one batch, a click behind ``keep`` others of its group is dropped for certain
+    def mark_beyond_cap(rows: DataFrame, batch_id: int) -> DataFrame:
+        # Within one batch, a click behind ``keep`` others of its group is dropped
+        # for certain. The ranking keeps ``keep`` rows per group and task before
+        # its shuffle, so a hot group is never sorted whole; every row then meets
+        # its group's cut (ts, seq) in a join that adaptive execution can split.
+        rows = rows.withColumn("_day", F.floor(micros("ts") / F.lit(keyed.DAY_US)).cast("long"))
         order = Window.partitionBy(*group).orderBy("ts", "seq")
-        day = F.floor(micros("ts") / F.lit(keyed.DAY_US)).cast("long")
-        return rows.withColumn("_day", day).withColumn("_batch_rank", F.row_number().over(order))
+        cut = (
+            rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= keep)
+            .filter(F.col("_r") == keep)
+            .select(*group, F.struct("ts", "seq").alias("_cut"))
+        )
+        beyond = F.coalesce(F.struct("ts", "seq") > F.col("_cut"), F.lit(False))
+        return rows.join(cut, group, "left").withColumn("_beyond", beyond).drop("_cut")
 
     run = LiveRun(spark, "ad_geo_job", root, max_files_per_trigger, seal)
-    clicks = run.arrivals(T.table_path(base, T.AD_CLICK_LOG), prepare=first_of_group)
+    clicks = run.arrivals(T.table_path(base, T.AD_CLICK_LOG), prepare=mark_beyond_cap)
     if not path_exists(spark, clicks.stamped):
         return run.read("output", _PROVINCE_COUNTS)
-    candidates = clicks.stream().filter(F.col("end_of_input") | (F.col("_batch_rank") <= keep))
+    candidates = clicks.stream().filter(F.col("end_of_input") | ~F.col("_beyond"))
     decided = candidates.withWatermark("ts", "0 seconds").select(
         "user_id", "ad_id", F.col("_day").alias("day"), "province", "city", "event_us", "seq", "wm_us",
         "end_of_input", "ts",
