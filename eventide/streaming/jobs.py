@@ -609,8 +609,6 @@ def order_status_job(spark: SparkSession, base: str, root: str | None = None, ma
     Every reported row is kept under ``output/status=<status>``; the returned
     keyed table holds the latest row per order.
     """
-    from pyspark.sql import Window
-
     from eventide.streaming import keyed
 
     _ship_by_value(keyed)
@@ -632,10 +630,13 @@ def order_status_job(spark: SparkSession, base: str, root: str | None = None, ma
 
     run.sink(statuses, "status", write)
     changes = run.read("output", "order_id long, create_us long, pay_us long, status string, version long")
-    latest = Window.partitionBy("order_id").orderBy(F.col("version").desc())
-    return changes.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select(
-        "order_id", F.timestamp_micros("create_us").alias("create_ts"),
-        F.timestamp_micros("pay_us").alias("pay_ts"), "status",
+    # the latest row per order, combined before the shuffle
+    latest = changes.groupBy("order_id").agg(
+        F.max_by(F.struct("create_us", "pay_us", "status"), "version").alias("_last")
+    )
+    return latest.select(
+        "order_id", F.timestamp_micros("_last.create_us").alias("create_ts"),
+        F.timestamp_micros("_last.pay_us").alias("pay_ts"), F.col("_last.status").alias("status"),
     )
 
 
