@@ -146,3 +146,18 @@ def test_hot_url_revisions_are_late_updates_of_closed_windows(spark):
     for frame in (revisions, final):
         frame["window_end"] = frame["window_end"].astype("datetime64[us]")
     _revisions_grow_to_the_final_count(revisions, final, ["window_end", "url"], "cnt")
+
+
+ODD = [
+    ("page_views_job", jobs.PAGE_VIEWS_JOB_SQL),
+    ("bloom_visitors_job", jobs.BLOOM_VISITORS_JOB_SQL),
+    ("login_fail_job", logins.LOGIN_FAIL_ALERTS_SQL),
+    ("tx_join_job", payments.MATCH_PAYMENTS_SQL),
+    ("order_timeout_job", jobs.ORDER_TIMEOUT_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", ODD, ids=[c[0] for c in ODD])
+def test_live_jobs_on_rows_with_nulls_and_copies(spark, name, sql):
+    base = data_dir("odd")
+    assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
