@@ -53,8 +53,12 @@ def order_timeouts(df: DataFrame, timeout: str = "15 minutes") -> DataFrame:
 
 
 def first_events(df: DataFrame) -> DataFrame:
-    """Per order the earliest create and earliest pay: ``order_id, create_ts, pay_ts``."""
-    return df.groupBy("order_id").agg(
+    """Per order the earliest create and earliest pay: ``order_id, create_ts, pay_ts``.
+
+    Only creates and pays can give an order a row, so other events are left
+    at the scan.
+    """
+    return df.filter(F.col("event_type").isin(CREATE, PAY)).groupBy("order_id").agg(
         F.min(F.when(F.col("event_type") == F.lit(CREATE), F.col("ts"))).alias("create_ts"),
         F.min(F.when(F.col("event_type") == F.lit(PAY), F.col("ts"))).alias("pay_ts"),
     ).filter(F.col("create_ts").isNotNull() | F.col("pay_ts").isNotNull())
