@@ -8,9 +8,10 @@ whole table and returns one row per document (or page).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm import quality_rules, token_store
-from eventide.llm.storage import read_table
+from eventide.llm import mixing, quality_rules, token_store
+from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
 
 
@@ -28,3 +29,14 @@ def encode_tokens(spark: SparkSession, base: str) -> DataFrame:
     token_store.write_tokens(read_table(spark, base, "documents"), path, token_store.tokenizer_file())
     store = token_store.read_store(spark, path)
     return token_store.per_document(store, "ids_crc32 long", token_store.ids_crc32)
+
+
+def mix_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How often the mix takes each document; sources weigh 5, 2, 1 in turn and repeat at most 3 times."""
+    docs = read_table(spark, base, "documents")
+    sized = staged(docs.select("doc_id", "source", mixing.n_words().alias("size")), "document-sizes")
+    plan = mixing.plan_mix(sized, mixing.cycled_weights(sized))
+    taken = mixing.repetitions(sized, plan)
+    return taken.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
+    )
