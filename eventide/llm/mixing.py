@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.llm.storage import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 4096
+BUCKETS = 1 << 16
 FILLING_STEPS = 4
 
 
