@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import mixing, quality_rules, token_store
+from eventide.llm import decontamination, mixing, quality_rules, token_store
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
 
@@ -40,3 +40,13 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     return taken.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
+
+
+def decontaminate(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document inside benchmark passages, and whether they make it contaminated."""
+    docs, benchmark = read_table(spark, base, "documents"), read_table(spark, base, "benchmark")
+    found = decontamination.with_contamination(docs, benchmark, ["doc_id"])
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+    )
