@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, quality_rules, token_store
+from eventide.llm import decontamination, mixing, near_duplicates, quality_rules, token_store
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
 
@@ -50,3 +50,13 @@ def decontaminate(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their four-word shingles."""
+    docs = read_table(spark, base, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = near_duplicates.near_duplicates(docs, near_duplicates.word_shingles(4))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
