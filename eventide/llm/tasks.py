@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, near_duplicates, quality_rules, token_store
+from eventide.llm import decontamination, mixing, near_duplicates, quality_rules, token_store, url_filter
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
 
@@ -60,3 +60,12 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def filter_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    found = url_filter.judged_urls(read_table(spark, base, "pages"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")
