@@ -22,3 +22,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
+
+
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in buckets of ``key``, so that joins on it don't shuffle it again."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)

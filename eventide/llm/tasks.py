@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, near_duplicates, quality_rules, token_store, url_filter
+from eventide.llm import (
+    decontamination, mixing, near_duplicates, quality_rules, repeated_text, token_store, url_filter,
+)
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
 
@@ -69,3 +71,10 @@ def filter_urls(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block every page by its URL."""
     found = url_filter.judged_urls(read_table(spark, base, "pages"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document, those in passages that occur earlier, and a digest of the rest."""
+    return repeated_text.removed_words(
+        read_table(spark, base, "documents"), "n_words long, n_removed long, kept_sha256 string", repeated_text.repeat_digest
+    )

@@ -25,7 +25,7 @@ def test_rules_and_parts(spark):
 def test_models_tell_unseen_hosts_apart(spark):
     """Made-up hosts: shops under rules, and the same kinds of names without one."""
     good, bad = ["library", "museum", "school", "garden", "archive"], ["cheap-pills", "casino-win", "hot-loans", "free-pills", "win-loans"]
-    rows = [f"http://{a}-{b}{i}.{tld}/fr/page/{i}" for i in range(60) for names, tld in ((good, "org"), (bad, "net"), (good, "info"), (bad, "info")) for a in names for b in names]
+    rows = [f"http://{a}-{b}{chr(97 + i % 26)}{chr(97 + i // 26)}.{tld}/fr/page/{i}" for i in range(60) for names, tld in ((good, "org"), (bad, "net"), (good, "info"), (bad, "info")) for a in names for b in names]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
     found = [r for r in U.judged_urls(pages, RULES).collect() if r["rule"] is None]
     right = [(r["verdict"] == "block") == any(b in urlsplit("http://" + r["host"]).netloc for b in bad) for r in found]
