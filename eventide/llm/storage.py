@@ -16,7 +16,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -30,5 +30,5 @@ def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = path.rsplit("/", 1)[1].replace("-", "_")
-    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(table)
+    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("compression", "zstd").option("path", path).saveAsTable(table)
     return spark.table(table)

@@ -79,8 +79,9 @@ def gram_scores(texts: DataFrame, trained: DataFrame) -> DataFrame:
 def judged_urls(pages: DataFrame, rules: list[Rule], max_blocked: float = 0.01) -> DataFrame:
     """page_id, host, path, rule, score and verdict of every row of ``pages`` (page_id, url).
 
-    The score is null where a rule decides. Without a rule a URL is blocked if its
-    score is below that of all but ``max_blocked`` of the accepted URLs held out. If
+    The score is null where a rule decides. Without a rule a URL is blocked if it looks
+    more like rejected URLs (a score below 0) and its score is below that of all but
+    ``max_blocked`` of the accepted URLs held out. If
     rules reject none, or accept too few to find that cutoff, all such URLs are
     allowed; so are URLs without a host and null ones.
     """
@@ -97,6 +98,6 @@ def judged_urls(pages: DataFrame, rules: list[Rule], max_blocked: float = 0.01)
     cutoff, n = scored.where("decided = 'allow'").agg(F.percentile_approx("score", max_blocked, 10000), F.count("*")).first()
     open_ = scored.where("decided is null").select(F.col("text").alias("__text"), "score")
     judged = parsed.join(open_, F.col("decided").isNull() & (F.col("text") == F.col("__text")), "left")
-    low = F.col("score") < cutoff if rejects and n * max_blocked >= 1 else F.lit(False)
+    low = F.col("score") < min(cutoff, 0.0) if rejects and n * max_blocked >= 1 else F.lit(False)
     verdict = F.coalesce("decided", F.when(low, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", "score", verdict.alias("verdict"))
