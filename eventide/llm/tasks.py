@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, mixing, near_duplicates, quality_rules, repeated_text, token_store, url_filter,
+    decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_text, token_store, url_filter,
 )
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
@@ -78,3 +78,13 @@ def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
     return repeated_text.removed_words(
         read_table(spark, base, "documents"), "n_words long, n_removed long, kept_sha256 string", repeated_text.repeat_digest
     )
+
+
+def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Number of mail addresses, IP addresses, card and phone numbers of each document, and where they are."""
+    found = personal_data.per_document(read_table(spark, base, "documents"))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s.startswith(kind + ":"))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(F.array_join("base_spans", ","), 256).alias("base_sha256"),
+        F.array_join("spans", ",").alias("spans"),
+    )
