@@ -29,7 +29,8 @@ from eventide.llm.components import connected_components
 from eventide.llm.storage import staged
 from eventide.llm.text_arrays import Texts, combine, mix, owner, span_hashes, text_blocks, word_runs
 
-BANDS, ROWS = 30, 6
+# Number of bands and signature values in each: a pair at 0.8 is missed once in 9,000 times.
+BANDS = (30, 6)
 BATCH = 32
 COMPARED = 128
 PIVOTS = 8
@@ -87,8 +88,23 @@ def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes[new], np.searchsorted(doc[new], np.arange(len(bounds)))
 
 
-def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True) -> DataFrame:
+def char_shingles(n: int) -> Shingler:
+    """Runs of ``n`` bytes; a shorter text, if not empty, is one shingle."""
+
+    def shingle(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        sizes = texts.ends - texts.starts
+        counts = np.maximum(sizes - n + 1, sizes > 0)
+        bounds = np.append(0, np.cumsum(counts))
+        starts = np.arange(bounds[-1]) + np.repeat(texts.starts - bounds[:-1], counts)
+        ends = np.minimum(starts + n, np.repeat(texts.ends, counts))
+        return span_hashes(texts.data, starts, ends), bounds
+
+    return shingle
+
+
+def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True, bands: tuple[int, int] = BANDS) -> DataFrame:
     """id, n_shingles, set_id (null for an empty set) and band keys of every text."""
+    n_bands, n_rows = bands
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,23 +112,23 @@ def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True) -> DataFra
                 hashes, bounds = _distinct(*shingler(texts))
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
-                bands = np.zeros((0, BANDS), np.uint64)
+                keys = np.zeros((0, n_bands), np.uint64)
                 totals = np.zeros((0, 2), np.uint64)
                 if len(full):
                     starts = bounds[:-1][full]
                     ends = np.append(starts, len(hashes))
                     totals = np.stack([np.add.reduceat(mix(hashes), starts), np.bitwise_xor.reduceat(hashes, starts)], 1)
-                    values = _signatures(hashes, ends, BANDS * ROWS, 1).astype(np.uint64).reshape(BANDS, ROWS, -1)
-                    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64)[:, None], values[:, 0].shape)
-                    for k in range(ROWS):
+                    values = _signatures(hashes, ends, n_bands * n_rows, 1).astype(np.uint64).reshape(n_bands, n_rows, -1)
+                    keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64)[:, None], values[:, 0].shape)
+                    for k in range(n_rows):
                         keys = combine(keys, values[:, k])
-                    bands = keys.T
+                    keys = keys.T
                 empty = sizes == 0
                 row = np.cumsum(~empty) - 1
                 at = [None if e else r for e, r in zip(empty, row)]
                 sets = [None if r is None else totals[r].tobytes() for r in at]
                 kept = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(~empty * BANDS)), pa.int32()), pa.array(np.ascontiguousarray(bands).view(np.int64).ravel())
+                    pa.array(np.append(0, np.cumsum(~empty * n_bands)), pa.int32()), pa.array(np.ascontiguousarray(keys).view(np.int64).ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), kept],
@@ -283,7 +299,7 @@ def links(texts: DataFrame, near: DataFrame, shingler: Shingler, lower: bool = T
     return found.union(search(again, shingler, lower, percent, miss))
 
 
-def near_duplicates(docs: DataFrame, shingler: Shingler | None = None, lower: bool = True, percent: int = 80, miss: float = 1e-6, chunk: int = CHUNK) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingler: Shingler | None = None, lower: bool = True, percent: int = 80, miss: float = 1e-6, chunk: int = CHUNK, bands: tuple[int, int] = BANDS) -> DataFrame:
     """id, n_shingles and component (the smallest id reachable over links) of every row of ``docs`` (id, text).
 
     Two texts are linked if their shingle sets have a Jaccard similarity of at least
@@ -292,7 +308,7 @@ def near_duplicates(docs: DataFrame, shingler: Shingler | None = None, lower: bo
     """
     shingler = shingler or word_shingles(5)
     docs = docs.where("id is not null")
-    signed = staged(shingled(docs, shingler, lower), "signatures")
+    signed = staged(shingled(docs, shingler, lower, bands), "signatures")
     sets = staged(signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-sets")
     near = neighbourhoods(sets)
     found = links(docs, near, shingler, lower, percent, miss, chunk)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_text, token_store, url_filter,
+    decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_lines,
+    repeated_text, token_store, url_filter,
 )
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
@@ -88,3 +89,9 @@ def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", *map(count, personal_data.KINDS), F.sha2(F.array_join("base_spans", ","), 256).alias("base_sha256"),
         F.array_join("spans", ",").alias("spans"),
     )
+
+
+def remove_similar_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of each document, those similar to an earlier one anywhere, and a digest of the rest."""
+    found = repeated_lines.with_lines_kept(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
