@@ -214,7 +214,7 @@ def link(hashes: np.ndarray, bounds: np.ndarray, signatures: np.ndarray, labels:
     return links
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups, and where each group starts, from batches sorted by their first column."""
     rest = None
     for batch in batches:
@@ -233,7 +233,7 @@ def search(groups: DataFrame, shingler: Shingler, lower: bool, percent: int, mis
     """Links (a, b) within each group of ``groups`` (key, id, label, loose, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in _whole_groups(batches):
+        for table, cuts in whole_groups(batches):
             parts, sizes = [], []
             for chunk in table.column("text").chunks:
                 for _, _, texts in text_blocks(chunk, lower):

@@ -72,6 +72,28 @@ class Passages:
         return self.windows[alive[self.level(length, self.windows)[0]]]
 
 
+SETTLED = "key long, doc_id long, at int, known boolean"
+
+
+def settled(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, final: bool) -> pa.RecordBatch:
+    """Places of a block by the hash of their text; ``known`` are those that surely repeat.
+
+    Of equal ones in the block the first stands for all. The others are settled and
+    get keys of their own, which keep a frequent text from one task. If ``final``, a
+    place repeats only if an equal one is earlier.
+    """
+    order = np.lexsort((at, ids, keys))
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    known = ~new
+    if not final:
+        known[:-1] |= ~new[1:]
+    keys = np.where(new, keys, mix(keys + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    columns = [pa.array(keys.view(np.int64)), pa.array(ids[order]), pa.array(at[order], pa.int32()), pa.array(known)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at", "known"])
+
+
 def _level(docs: DataFrame, length: int, before: int | None) -> DataFrame:
     """doc_id and ``places`` of the runs of ``length`` words that survive.
 
@@ -88,7 +110,7 @@ def _level(docs: DataFrame, length: int, before: int | None) -> DataFrame:
                 words = Passages(texts)
                 windows = words.windows
                 if before:
-                    windows = words.surviving(before, _lists(batch.column(2).slice(a, b - a)))
+                    windows = words.surviving(before, lists(batch.column(2).slice(a, b - a)))
                 if not len(windows):
                     continue
                 places, runs = words.level(length, windows)
@@ -96,22 +118,9 @@ def _level(docs: DataFrame, length: int, before: int | None) -> DataFrame:
                 doc = np.searchsorted(words.bounds, places, "right") - 1
                 own = ids[a:b][doc]
                 at = places - words.bounds[doc]
-                # Of equal runs in the block the first one stands for all.
-                order = np.lexsort((at, own, runs[places]))
-                keys = runs[places][order]
-                new = np.ones(len(keys), bool)
-                new[1:] = keys[1:] != keys[:-1]
-                known = ~new
-                if not final:
-                    known[:-1] |= ~new[1:]
-                # The others are settled; keys of their own keep them from one task.
-                keys = np.where(new, keys, mix(keys + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(own[order]), pa.array(at[order], pa.int32()), pa.array(known)],
-                    ["key", "doc_id", "at", "known"],
-                )
-
-    found = docs.mapInArrow(find, "key long, doc_id long, at int, known boolean")
+                yield settled(runs[places], own, at, final)
+
+    found = docs.mapInArrow(find, SETTLED)
     same = Window.partitionBy("key")
     survives = F.row_number().over(same.orderBy("doc_id", "at")) > 1 if final else F.count("*").over(same) > 1
     return (
@@ -120,7 +129,7 @@ def _level(docs: DataFrame, length: int, before: int | None) -> DataFrame:
     )
 
 
-def _lists(column: pa.Array) -> list[np.ndarray | None]:
+def lists(column: pa.Array) -> list[np.ndarray | None]:
     """The rows of a list column as arrays; None for null."""
     values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
     return [values[a:b] if ok else None for a, b, ok in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist())]
@@ -145,7 +154,7 @@ def removed_words(docs: DataFrame, columns: str, use: Callable[[list[bytes], np.
     def remove(batches: Iterator) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts_, starts = batch.column(1).to_pylist(), _lists(batch.column(2))
+            texts_, starts = batch.column(1).to_pylist(), lists(batch.column(2))
             for text, own in zip(texts_, starts):
                 words = (text or "").encode().split()
                 kept = np.ones(len(words), bool)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_lines,
-    repeated_text, token_store, url_filter,
+    decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_bytes,
+    repeated_lines, repeated_text, token_store, url_filter,
 )
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
@@ -95,3 +95,10 @@ def remove_similar_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of each document, those similar to an earlier one anywhere, and a digest of the rest."""
     found = repeated_lines.with_lines_kept(read_table(spark, base, "documents"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of each document, those in passages found anywhere else, and a digest of the rest."""
+    return repeated_bytes.removed_bytes(
+        read_table(spark, base, "documents"), "n_bytes long, n_removed long, n_spans long, kept_sha256 string", repeated_bytes.byte_digest
+    )
