@@ -29,7 +29,7 @@ from eventide.llm.text_arrays import Texts, before, text_blocks
 
 RANK_STEP = 64
 BLOCK_BYTES = 8 << 20
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000  # about 100 MB in each Python worker, kept between tasks
 
 STORE = (
     "part int, start long, doc_ids array<long>, lengths array<int>, "
