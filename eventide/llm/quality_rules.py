@@ -77,21 +77,25 @@ def _count(column: pa.Array) -> np.ndarray:
     return out
 
 
-def text_counts(docs: DataFrame, keep: list[str], text: str = "text", into: str = "counts") -> DataFrame:
+def text_counts(docs: DataFrame, keep: list[str], within: str | None = None, into: str = "counts") -> DataFrame:
     """Columns ``keep`` of ``docs`` and a struct ``into`` with the counts of each whole text.
 
+    The text is the column ``text``, or the field of that name ``within`` a kept struct.
+
     Words are runs of characters other than space and tab to carriage return.
     A null or empty text has zero counts. Rows stay as they are, repeated ones too.
     """
     kind = StructType([StructField(c, LongType()) for c in COUNTS])
-    columns = docs.select(*[docs[c] for c in keep], docs[text].alias("__counted_text"))
-    schema = columns.drop("__counted_text").schema.add(into, kind)
+    columns = docs.select(*keep)
+    schema = columns.schema.add(into, kind)
+    if not within:
+        columns = docs.select(*keep, docs["text"].alias("__counted_text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _count(batch.column(batch.num_columns - 1))
-            struct = pa.StructArray.from_arrays([pa.array(c) for c in counts.T], COUNTS)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], struct], [*keep, into])
+            text = batch.column(within).field("text") if within else batch.column(len(keep))
+            counts = pa.StructArray.from_arrays([pa.array(c) for c in _count(text).T], COUNTS)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], counts], [*keep, into])
 
     return columns.mapInArrow(count, schema)
 
@@ -214,6 +218,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, **bounds: float) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     counted = staged(with_stratum(text_counts(docs, ["doc_id", "lang"])), "quality-counts")
     cutoffs = staged(fit_cutoffs(counted, labels, **bounds), "quality-cutoffs")
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"], docs["lang"])
-    judged = judge(with_stratum(text_counts(whole, ["doc", "lang"])), cutoffs)
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    judged = judge(with_stratum(text_counts(whole, ["doc"], within="doc").withColumn("lang", F.col("doc.lang"))), cutoffs)
     return judged.where("kept").select("doc.*")

@@ -20,7 +20,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Texts are long: this many rows make an Arrow batch of several megabytes.
+ROWS_PER_BATCH = "2000"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of texts; the session then hands texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(table_path(base, name))
 
 
