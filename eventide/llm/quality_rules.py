@@ -87,7 +87,7 @@ def text_counts(docs: DataFrame, keep: list[str], within: str | None = None, int
     """
     kind = StructType([StructField(c, LongType()) for c in COUNTS])
     columns = docs.select(*keep)
-    schema = columns.schema.add(into, kind)
+    schema = StructType([*columns.schema, StructField(into, kind)])
     if not within:
         columns = docs.select(*keep, docs["text"].alias("__counted_text"))
 
