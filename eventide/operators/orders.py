@@ -80,8 +80,13 @@ def order_payment_status(df: DataFrame, timeout: str = "15 minutes") -> DataFram
 
 def order_deadline_verdicts(df: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     """Per created order: ``order_id, deadline, status``, paid when the first pay is at or before the deadline."""
+    return deadline_verdicts(first_events(df), timeout)
+
+
+def deadline_verdicts(firsts: DataFrame, timeout: str = "15 minutes") -> DataFrame:
+    """``order_deadline_verdicts`` from each order's first ``create_ts`` and ``pay_ts``."""
     gap = duration_micros(timeout)
-    firsts = first_events(df).filter(F.col("create_ts").isNotNull())
+    firsts = firsts.filter(F.col("create_ts").isNotNull())
     deadline = shift("create_ts", gap)
     status = F.when(F.col("pay_ts").isNotNull() & (F.col("pay_ts") <= deadline), "paid").otherwise("timeout")
     return firsts.select("order_id", deadline.alias("deadline"), status.alias("status"))

@@ -11,8 +11,8 @@ one folder per batch, written once: a replayed batch finds its folder and
 skips it. Downstream stages read that table as a stream, filter on the
 stamped watermark and let Spark keep the window and key state.
 
-When a finite log has been replayed, ``seal`` appends one end-of-input row far
-in the future. It moves every downstream watermark past all windows and
+When a log is complete, ``seal`` closes it with one end-of-input row far in the
+future; rows that arrive afterwards raise an error. It moves every downstream watermark past all windows and
 timers, so the last windows close as they would at the end of a file.
 """
 
@@ -109,6 +109,8 @@ class ArrivalStage:
         target = f"{self.stamped}/batch={batch_id}"
         if path_exists(self.spark, f"{target}/_SUCCESS"):
             return
+        if path_exists(self.spark, f"{self.stamped}/batch={SEALED_BATCH}/_SUCCESS") and not batch.isEmpty():
+            raise RuntimeError(f"rows arrived after the log of {self.root} was closed")
         rows = (self.prepare(batch, batch_id) if self.prepare else batch).persist()
         carried = self._carried(batch_id)
         stamped = stamp_watermark(rows, carried, self.delay_us, self.event_us).withColumn(

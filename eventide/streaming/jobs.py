@@ -2,9 +2,11 @@
 
 Each job reads its log as a stream, runs to the end of what is there
 (``availableNow``), marks the end of input and returns its final output
-table. Pass ``root`` to resume an earlier run from its checkpoints; pass
-``max_files_per_trigger`` to take the log a few files per micro-batch, and
-``seal=False`` when more of the log is still to come.
+table. Pass ``root`` to resume an earlier run from its checkpoints and
+``max_files_per_trigger`` to take the log a few files per micro-batch. A log
+under a given ``root`` stays open for rows to come; ``seal=True`` closes it,
+which reports the last windows and timers. Without a ``root`` nothing can be
+resumed, so the log is closed at its end.
 """
 
 from __future__ import annotations
@@ -39,10 +41,10 @@ class LiveRun:
     """Folders of one run of a live job: checkpoints and tables, under the shared state root."""
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None,
-                 max_files_per_trigger: int | None = None, seal: bool = True):
+                 max_files_per_trigger: int | None = None, seal: bool | None = None):
         ensure_utc(spark)
         self.spark = spark
-        self.seal = seal
+        self.seal = root is None if seal is None else seal
         self.root = root or new_run_dir(spark, name)
         self.max_files = max_files_per_trigger
 
@@ -117,7 +119,7 @@ _RANKED_URLS = "window_end timestamp, rank int, url string, cnt long"
 
 
 def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Top 3 viewed items of the last hour, every 5 minutes, appended as each window closes."""
     run = LiveRun(spark, "hot_items_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
@@ -129,7 +131,7 @@ def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_f
 
 
 def page_views_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Page views per hour, appended as each hour closes."""
     run = LiveRun(spark, "page_views_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
@@ -139,7 +141,7 @@ def page_views_job(spark: SparkSession, base: str, root: str | None = None, max_
 
 
 def unique_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Exact distinct visitors per hour, appended as each hour closes."""
     run = LiveRun(spark, "unique_visitors_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
@@ -155,7 +157,7 @@ def unique_visitors_job(spark: SparkSession, base: str, root: str | None = None,
 
 
 def marketing_channel_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """App promotion events per channel and behaviour over the last hour, every 10 seconds."""
     run = LiveRun(spark, "marketing_channel_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
@@ -165,7 +167,7 @@ def marketing_channel_job(spark: SparkSession, base: str, root: str | None = Non
 
 
 def marketing_total_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Total app promotion events over the last hour, every 10 seconds."""
     run = LiveRun(spark, "marketing_total_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
@@ -183,7 +185,7 @@ def _parse_and_quarantine(run: LiveRun):
     from eventide.sources import access_log
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = access_log.parse_access_log(batch).persist()
+        parsed = access_log.parse_access_log(batch)
         write_once(access_log.rejects(parsed), f"{run.table('quarantine')}/batch={batch_id}")
         return access_log.requests(parsed)
 
@@ -191,7 +193,7 @@ def _parse_and_quarantine(run: LiveRun):
 
 
 def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Top 5 URLs of the last 10 minutes every 5 s; 60 s delay, windows accept rows 60 s after closing."""
     run = LiveRun(spark, "hot_urls_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
@@ -205,7 +207,7 @@ def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_fi
 
 
 def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Every revised URL count of windows already closed on time, reopened by late rows.
 
     The URL counts run in update mode; a revision is kept when its window had
@@ -238,7 +240,7 @@ def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None,
 
 
 def access_log_ingest_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Typed requests from raw lines as they arrive; bad lines go to a quarantine table."""
     from eventide.sources import access_log
 
@@ -255,7 +257,7 @@ def access_log_ingest_job(spark: SparkSession, base: str, root: str | None = Non
 
 
 def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Typed behaviour rows from a table of ``seq, line`` text lines read as a stream."""
     from eventide.sources import delimited
 
@@ -276,7 +278,7 @@ def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None =
 
 # --- bitmap visitors ----------------------------------------------------------
 
-def _bloom_run(spark, base, root, max_files_per_trigger, name, seal=True):
+def _bloom_run(spark, base, root, max_files_per_trigger, name, seal=None):
     run = LiveRun(spark, name, root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
@@ -323,7 +325,7 @@ def upsert_window_counts(new: DataFrame, increments: str, table: str, revisions:
 
 
 def bloom_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Per-hour bitmap visitor count, revised every micro-batch, kept one row per hour."""
     run = _bloom_run(spark, base, root, max_files_per_trigger, "bloom_visitors_job", seal)
     return run.read("output", "window_start timestamp, window_end timestamp, uv long, hour long").select(
@@ -332,7 +334,7 @@ def bloom_visitors_job(spark: SparkSession, base: str, root: str | None = None,
 
 
 def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Every revision of the per-hour bitmap visitor count: ``..., uv, revision``."""
     run = _bloom_run(spark, base, root, max_files_per_trigger, "visitor_count_revisions", seal)
     return run.read("revisions", "window_start timestamp, window_end timestamp, uv long, revision long")
@@ -437,7 +439,7 @@ _ALERTS = "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, msg st
 
 
 def login_fail_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Alert on a login failure right after another within 2 s, in arrival order; late rows count."""
     from eventide.streaming import keyed
 
@@ -456,7 +458,7 @@ def login_fail_job(spark: SparkSession, base: str, root: str | None = None, max_
 
 
 def login_fail_pattern_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Two adjacent login failures under 2 s apart in event-time order, 5 s of disorder allowed."""
     from eventide.streaming import keyed
 
@@ -484,7 +486,7 @@ def login_fail_pattern_job(spark: SparkSession, base: str, root: str | None = No
 
 
 def order_timeout_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Each created order paid within 15 minutes or timed out; rows behind the watermark are dropped.
 
     Paid orders go to the main output, timeouts to a side output
@@ -520,7 +522,7 @@ def order_timeout_job(spark: SparkSession, base: str, root: str | None = None, m
 
 
 def tx_join_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-        seal: bool = True) -> DataFrame:
+        seal: bool | None = None) -> DataFrame:
     """Join payments and receipts of one transaction within 5 s either side, as two streams.
 
     Neither side sets a watermark: late rows still find their partners, and
@@ -571,7 +573,7 @@ def _watermarked_stream(run: LiveRun, base: str, table: str, lateness: str) -> D
 
 
 def login_burst_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                    seal: bool = True, lateness: str = "1 hour") -> DataFrame:
+                    seal: bool | None = None, lateness: str = "1 hour") -> DataFrame:
     """Bursts of at least two login failures within 2 s that no other event cancels.
 
     Rows wait up to ``lateness`` for earlier rows to arrive; each burst is
@@ -602,71 +604,64 @@ def login_burst_job(spark: SparkSession, base: str, root: str | None = None, max
     return run.read("output", "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, fails long, msg string")
 
 
-def order_status_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                     seal: bool = True, lateness: str = "1 hour", retention: str = "1 day") -> DataFrame:
-    """Four-way payment status per order; ``paid`` to the main output, the rest to side outputs.
+def _latest_orders(run: LiveRun, base: str) -> DataFrame:
+    """Each order's status after the newest micro-batch that touched it.
 
-    Every reported row is kept under ``output/status=<status>``; the returned
-    keyed table holds the latest row per order.
+    The earliest create and pay of an order are kept as two minima in the state,
+    without a watermark, so a row counts however late it comes.
     """
-    from eventide.streaming import keyed
+    from eventide.operators.orders import order_payment_status
 
-    _ship_by_value(keyed)
-
-    run = LiveRun(spark, "order_status_job", root, max_files_per_trigger, seal)
-    rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
-    statuses = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
-        "order_id"
-    ).applyInPandasWithState(
-        keyed.payment_status(duration_micros("15 minutes"), duration_micros(retention)), keyed.STATUS_SCHEMA,
-        "create long, pay long, last_status string, last_create long, last_pay long", "append", "EventTimeTimeout",
-    )
+    rows = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{run.table('output')}/batch={batch_id}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            batch.filter(F.col("order_id").isNotNull()).withColumn("version", F.lit(batch_id).cast("long")) \
+        if not path_exists(run.spark, f"{target}/_SUCCESS"):
+            batch.withColumn("version", F.lit(batch_id).cast("long")) \
                 .write.mode("overwrite").partitionBy("status").parquet(target)
 
-    run.sink(statuses, "status", write)
-    changes = run.read("output", "order_id long, create_us long, pay_us long, status string, version long")
+    run.sink(order_payment_status(rows), "status", write, mode="update")
+    changes = run.read("output", "order_id long, create_ts timestamp, pay_ts timestamp, status string, version long")
     # the latest row per order, combined before the shuffle
     latest = changes.groupBy("order_id").agg(
-        F.max_by(F.struct("create_us", "pay_us", "status"), "version").alias("_last")
-    )
-    return latest.select(
-        "order_id", F.timestamp_micros("_last.create_us").alias("create_ts"),
-        F.timestamp_micros("_last.pay_us").alias("pay_ts"), F.col("_last.status").alias("status"),
+        F.max_by(F.struct("create_ts", "pay_ts", "status"), "version").alias("_last")
     )
+    return latest.select("order_id", "_last.*")
 
 
-def order_deadline_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                       seal: bool = True, lateness: str = "1 hour", retention: str = "1 day") -> DataFrame:
-    """At each order's deadline, 15 minutes after its create, report paid or timeout once."""
-    from eventide.streaming import keyed
+def order_status_job(spark: SparkSession, base: str, root: str | None = None,
+                     max_files_per_trigger=None) -> DataFrame:
+    """Four-way payment status per order; ``paid`` to the main output, the rest to side outputs.
 
-    _ship_by_value(keyed)
+    An order is ``unpaid`` from its create until a pay arrives. Every reported row
+    is kept under ``output/status=<status>``; the returned keyed table holds the
+    latest row per order.
+    """
+    return _latest_orders(LiveRun(spark, "order_status_job", root, max_files_per_trigger), base)
 
-    run = LiveRun(spark, "order_deadline_job", root, max_files_per_trigger, seal)
-    rows = _watermarked_stream(run, base, T.ORDER_LOG, lateness)
-    verdicts = rows.select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
-        "order_id"
-    ).applyInPandasWithState(
-        keyed.deadline_verdicts(duration_micros("15 minutes"), duration_micros(retention)), keyed.VERDICT_SCHEMA,
-        "create long, pay long, done boolean", "append", "EventTimeTimeout",
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.filter(F.col("order_id").isNotNull()).select(
-            "order_id", F.timestamp_micros("deadline_us").alias("deadline"), "status"
-        )
+def order_deadline_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
+                       seal: bool | None = None) -> DataFrame:
+    """Paid or timeout for each created order whose deadline, 15 minutes after its create, has passed.
 
-    run.sink(verdicts, "verdicts", batch_writer(run.table("output"), shape))
-    return run.read("output", "order_id long, deadline timestamp, status string")
+    Event time is that of the newest create or pay; closing the log passes every
+    deadline. A late row that changes a verdict replaces it.
+    """
+    from eventide.operators.orders import deadline_verdicts
+
+    run = LiveRun(spark, "order_deadline_job", root, max_files_per_trigger, seal)
+    latest = _latest_orders(run, base)
+    verdicts = deadline_verdicts(latest)
+    if run.seal:
+        return verdicts
+    # An order keeps its earliest times only, so event time comes from all reported rows.
+    reported = run.read("output", "create_ts timestamp, pay_ts timestamp")
+    now = reported.agg(F.max(F.greatest("create_ts", "pay_ts"))).first()[0]
+    return verdicts.filter(F.col("deadline") < F.lit(now).cast("timestamp"))
 
 
 def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                     seal: bool = True, lateness: str = "1 hour") -> DataFrame:
+                     seal: bool | None = None, lateness: str = "1 hour") -> DataFrame:
     """Pair payments with receipts within 5 s; matched pairs to the main output, leftovers to two side outputs."""
     from eventide.functions.text import is_blank
     from eventide.streaming import keyed
@@ -684,10 +679,10 @@ def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, ma
         F.lit("receipt").alias("side"), "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel",
         micros("ts").alias("event_us"), "seq", F.lit(False).alias("end_of_input"), "ts",
     )
-    if seal:
-        # each side carries its own watermark, so each gets the end-of-input row
-        pays = pays.unionByName(_end_of_input_rows(run, pays, "pays"))
-        recs = recs.unionByName(_end_of_input_rows(run, recs, "receipts"))
+    # Each side carries its own watermark, so each has a source for the end-of-input
+    # row, which stays empty while the log is open.
+    pays = pays.unionByName(_end_of_input_rows(run, pays, "pays"))
+    recs = recs.unionByName(_end_of_input_rows(run, recs, "receipts"))
     both = pays.withWatermark("ts", lateness).unionByName(recs.withWatermark("ts", lateness))
     results = both.groupBy("tx_id").applyInPandasWithState(
         keyed.reconcile_transactions(duration_micros("5 seconds")), keyed.RECONCILE_SCHEMA,
@@ -710,30 +705,28 @@ def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, ma
 
 
 def _end_of_input_rows(run: LiveRun, like: DataFrame, name: str) -> DataFrame:
-    """A stream holding only the end-of-input row, shaped like ``like``."""
+    """A stream shaped like ``like`` that holds the end-of-input row once the log is closed."""
     from eventide.streaming.arrival import END_OF_INPUT_US
 
     path = run.table(f"end_of_input_{name}")
-    if not path_exists(run.spark, f"{path}/_SUCCESS"):
-        cols = []
-        for field in like.schema.fields:
-            if field.name == "event_us":
-                cols.append(F.lit(END_OF_INPUT_US).alias("event_us"))
-            elif field.name == "end_of_input":
-                cols.append(F.lit(True).alias("end_of_input"))
-            elif field.name == "ts":
-                cols.append(F.timestamp_micros(F.lit(END_OF_INPUT_US)).alias("ts"))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        run.spark.range(1).select(*cols).write.mode("overwrite").parquet(path)
-    schema = run.spark.read.parquet(path).schema
-    return run.spark.readStream.schema(schema).parquet(path)
+    ends = {
+        "event_us": F.lit(END_OF_INPUT_US),
+        "end_of_input": F.lit(True),
+        "ts": F.timestamp_micros(F.lit(END_OF_INPUT_US)),
+    }
+    row = run.spark.range(1).select(*[
+        ends.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in like.schema.fields
+    ])
+    write_once(row.limit(0), f"{path}/closed=false")
+    if run.seal:
+        write_once(row, f"{path}/closed=true")
+    return run.spark.readStream.schema(row.schema).parquet(f"{path}/*")
 
 
 # --- ad clicks ----------------------------------------------------------------
 
 def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-               seal: bool = True, lateness: str = "1 day", max_clicks: int = 100) -> DataFrame:
+               seal: bool | None = None, lateness: str = "1 day", max_clicks: int = 100) -> DataFrame:
     """Daily click cap, warnings to a side table, then passed clicks per province every 5 s over the last hour.
 
     Three stages. The arrival stage stamps every click. The cap stage keys

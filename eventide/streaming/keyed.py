@@ -141,8 +141,6 @@ def payment_deadlines(timeout_us: int):
 
 
 BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
-STATUS_SCHEMA = "order_id long, create_us long, pay_us long, status string"
-VERDICT_SCHEMA = "order_id long, deadline_us long, status string"
 RECONCILE_SCHEMA = "tx_id string, order_id long, pay_us long, pay_channel string, receipt_us long, status string"
 
 
@@ -205,95 +203,6 @@ def failure_bursts(min_fails: int, span_us: int):
     return process
 
 
-def payment_status(timeout_us: int, retention_us: int):
-    """Four-way payment status per order, revised as late rows arrive.
-
-    State: earliest create, earliest pay and the last reported row. Both seen:
-    ``paid`` or ``paid_late`` at once. A create alone becomes ``unpaid`` when
-    the watermark passes its deadline, a pay alone ``pay_without_create`` when
-    the watermark passes it. A changed row is reported again; the state is
-    dropped ``retention_us`` after the order's last event.
-    """
-
-    def process(key, frames, state):
-        create, pay, last_status, last_create, last_pay = state.get if state.exists else (None,) * 5
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]]
-                c = rows.loc[rows["event_type"] == CREATE, "event_us"]
-                p = rows.loc[rows["event_type"] == PAY, "event_us"]
-                if len(c):
-                    create = int(c.min()) if create is None else min(create, int(c.min()))
-                if len(p):
-                    pay = int(p.min()) if pay is None else min(pay, int(p.min()))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        status = None
-        if create is not None and pay is not None:
-            status = "paid" if pay < create + timeout_us else "paid_late"
-        elif create is not None and create + timeout_us <= wm_us:
-            status = "unpaid"
-        elif pay is not None and create is None and pay <= wm_us:
-            status = "pay_without_create"
-        report = status is not None and (status, create, pay) != (last_status, last_create, last_pay)
-        if report:
-            last_status, last_create, last_pay = status, create, pay
-        newest = max(v for v in (create, pay) if v is not None) if (create, pay) != (None, None) else None
-        if newest is None or (status is not None and newest + retention_us < wm_us):
-            if state.exists:
-                state.remove()
-        else:
-            state.update((create, pay, last_status, last_create, last_pay))
-            wake = [newest + retention_us]
-            if status is None and create is not None:
-                wake.append(create + timeout_us)
-            if status is None and create is None:
-                wake.append(pay)
-            state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if report:
-            yield pd.DataFrame({"order_id": [key[0]], "create_us": [create], "pay_us": [pay], "status": [status]})
-
-    return process
-
-
-def deadline_verdicts(timeout_us: int, retention_us: int):
-    """At each order's deadline, earliest create plus the timeout, report paid or timeout once.
-
-    The verdict's state stays ``retention_us`` past the deadline so that a
-    late row for a settled order is ignored rather than judged again.
-    """
-
-    def process(key, frames, state):
-        create, pay, done = state.get if state.exists else (None, None, False)
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]]
-                c = rows.loc[rows["event_type"] == CREATE, "event_us"]
-                p = rows.loc[rows["event_type"] == PAY, "event_us"]
-                if len(c):
-                    create = int(c.min()) if create is None else min(create, int(c.min()))
-                if len(p):
-                    pay = int(p.min()) if pay is None else min(pay, int(p.min()))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if done:
-            if create + timeout_us + retention_us <= wm_us:
-                state.remove()
-            return
-        if create is not None and create + timeout_us <= wm_us:
-            deadline = create + timeout_us
-            status = "paid" if pay is not None and pay <= deadline else "timeout"
-            state.update((create, pay, True))
-            state.setTimeoutTimestamp(max((deadline + retention_us) // 1000 + 1, wm_us // 1000 + 1))
-            yield pd.DataFrame({"order_id": [key[0]], "deadline_us": [deadline], "status": [status]})
-            return
-        state.update((create, pay, False))
-        if create is not None:
-            state.setTimeoutTimestamp((create + timeout_us) // 1000 + 1)
-
-    return process
-
-
 def reconcile_transactions(tolerance_us: int):
     """Pair payments and receipts of one transaction id within the tolerance; report leftovers.
 

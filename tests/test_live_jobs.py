@@ -61,9 +61,9 @@ def test_stop_and_resume_gives_the_same_output(spark, tmp_path, name, table, sql
     root = str(tmp_path / "state")
     job = getattr(jobs, name)
     _copy_ranges(spark, base, log, table, 4, [0, 1])
-    job(spark, log, root=root, max_files_per_trigger=1, seal=False)
+    job(spark, log, root=root, max_files_per_trigger=1)
     _copy_ranges(spark, base, log, table, 4, [2, 3])
-    out = job(spark, log, root=root, max_files_per_trigger=1)
+    out = job(spark, log, root=root, max_files_per_trigger=1, seal=True)
     assert_matches_sql(out, sql, base)
 
 
@@ -97,7 +97,7 @@ def test_ad_geo_job_warnings_equal_the_batch_warnings(spark, tmp_path):
 
     base = data_dir("sf0.01")
     root = str(tmp_path / "state")
-    jobs.ad_geo_job(spark, base, root=root)
+    jobs.ad_geo_job(spark, base, root=root, seal=True)
     warnings = spark.read.parquet(f"{root}/tables/warnings").drop("batch")
     assert_matches_sql(warnings, marketing.BLACKLIST_WARNINGS_SQL, base)
 
@@ -127,9 +127,9 @@ def test_visitor_count_revisions_rise_to_the_final_hourly_count(spark, tmp_path)
     log = str(tmp_path / "logs")
     root = str(tmp_path / "state")
     _copy_ranges(spark, base, log, "user_behavior", 4, [0, 1])
-    jobs.visitor_count_revisions(spark, log, root=root, seal=False)
+    jobs.visitor_count_revisions(spark, log, root=root)
     _copy_ranges(spark, base, log, "user_behavior", 4, [2, 3])
-    revisions = jobs.visitor_count_revisions(spark, log, root=root).toPandas()
+    revisions = jobs.visitor_count_revisions(spark, log, root=root, seal=True).toPandas()
     final = duckdb_result(jobs.BLOOM_VISITORS_JOB_SQL, base)
     assert revisions["revision"].nunique() > 1
     _revisions_grow_to_the_final_count(revisions, final, ["window_end"], "uv")
@@ -161,3 +161,51 @@ ODD = [
 def test_live_jobs_on_rows_with_nulls_and_copies(spark, name, sql):
     base = data_dir("odd")
     assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
+
+
+def _append(spark, log, table, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{log}/{table}.parquet")
+
+
+ORDERS = "order_id long, event_type string, tx_id string, ts long, seq long"
+
+
+def test_order_jobs_count_rows_that_come_days_late_after_a_restart(spark, tmp_path):
+    log, day = str(tmp_path / "logs"), 86_400
+    first = [(1, "pay", "a", 5 * day, 1), (2, "create", "", 5 * day, 2), (3, "create", "", 5 * day + 7200, 3)]
+    late = [(1, "create", "", 3 * day, 4), (2, "pay", "b", 5 * day + 60, 5), (4, "create", "", 5 * day - 7200, 6)]
+    status, deadline = str(tmp_path / "status"), str(tmp_path / "deadline")
+    _append(spark, log, "order_log", first, ORDERS)
+    found = {r.order_id: r.status for r in jobs.order_status_job(spark, log, root=status).collect()}
+    assert found == {1: "pay_without_create", 2: "unpaid", 3: "unpaid"}
+    found = {r.order_id: r.status for r in jobs.order_deadline_job(spark, log, root=deadline).collect()}
+    assert found == {2: "timeout"}  # the deadline of order 3 is still to come
+    _append(spark, log, "order_log", late, ORDERS)
+    found = {r.order_id: r.status for r in jobs.order_status_job(spark, log, root=status).collect()}
+    assert found == {1: "paid_late", 2: "paid", 3: "unpaid", 4: "unpaid"}
+    found = {r.order_id: r.status for r in jobs.order_deadline_job(spark, log, root=deadline, seal=True).collect()}
+    assert found == {1: "timeout", 2: "paid", 3: "timeout", 4: "timeout"}
+
+
+def test_an_open_log_takes_later_rows_and_a_closed_one_refuses_them(spark, tmp_path):
+    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
+    schema = "user_id long, item_id long, category_id int, behavior string, ts long, seq long"
+    hour = lambda n: [(1, 1, 1, "pv", n * 3600 + 5, n)]
+    _append(spark, log, "user_behavior", hour(1), schema)
+    jobs.page_views_job(spark, log, root=root)
+    _append(spark, log, "user_behavior", hour(2), schema)
+    assert jobs.page_views_job(spark, log, root=root, seal=True).count() == 2
+    _append(spark, log, "user_behavior", hour(3), schema)
+    with pytest.raises(Exception, match="was closed"):
+        jobs.page_views_job(spark, log, root=root)
+
+
+def test_reconciliation_resumes_an_open_log_and_then_closes_it(spark, tmp_path):
+    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
+    receipts = "tx_id string, pay_channel string, ts long, seq long"
+    _append(spark, log, "order_log", [(1, "pay", "a", 1000, 1)], ORDERS)
+    _append(spark, log, "receipt_log", [("a", "card", 1002, 1)], receipts)
+    jobs.tx_reconcile_job(spark, log, root=root)
+    _append(spark, log, "order_log", [(2, "pay", "b", 1010, 2)], ORDERS)
+    found = {r.tx_id: r.status for r in jobs.tx_reconcile_job(spark, log, root=root, seal=True).collect()}
+    assert set(found) == {"a", "b"} and found["a"] == "matched" and found["b"] != "matched"
