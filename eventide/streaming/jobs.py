@@ -767,7 +767,7 @@ def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_file
     if not path_exists(spark, clicks.stamped):
         return run.read("output", _PROVINCE_COUNTS)
     candidates = clicks.stream().filter(F.col("end_of_input") | ~F.col("_beyond"))
-    decided = candidates.withWatermark("ts", "0 seconds").select(
+    decided = candidates.withWatermark("ts", lateness).select(
         "user_id", "ad_id", F.col("_day").alias("day"), "province", "city", "event_us", "seq", "wm_us",
         "end_of_input", "ts",
     ).groupBy("user_id", "ad_id", "day").applyInPandasWithState(
