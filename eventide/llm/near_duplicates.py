@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.storage import staged
-from eventide.llm.text_arrays import Texts, combine, mix, owner, span_hashes, text_blocks, word_runs
+from eventide.llm.text_arrays import Texts, before, combine, mix, owner, span_hashes, text_blocks, word_runs
 
 # Number of bands and signature values in each: a pair at 0.8 is missed once in 9,000 times.
 BANDS = (30, 6)
@@ -35,6 +35,7 @@ BATCH = 32
 COMPARED = 128
 PIVOTS = 8
 CHUNK = 1000
+CACHED = 1 << 14
 
 # A shingler gives the shingle hashes of a block of texts, and for each text (plus one) its first.
 Shingler = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -66,26 +67,33 @@ def word_shingles(n: int) -> Shingler:
 def _signatures(hashes: np.ndarray, bounds: np.ndarray, n: int, seed: int) -> np.ndarray:
     """``n`` MinHash values of each non-empty set, one column per set."""
     factors = np.random.default_rng(seed).integers(1, 2**32, n, dtype=np.uint32) | np.uint32(1)
-    low, high = (mix(hashes + np.uint64(seed)) & np.uint64(0xFFFFFFFF)).astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+    mixed = mix(hashes + np.uint64(seed))
+    low, high = mixed.astype(np.uint32), (mixed >> np.uint64(32)).astype(np.uint32)
     out = np.empty((n, len(bounds) - 1), np.uint32)
-    turned = np.empty_like(low)
-    for k in range(n):
-        np.multiply(low, factors[k], out=turned)
-        turned ^= turned >> np.uint32(15)
-        turned += high * np.uint32(2 * k + 1)
-        turned *= np.uint32(0x2C1B3C6D)
-        np.minimum.reduceat(turned, bounds[:-1], out=out[k])
+    # Whole sets of about ``CACHED`` hashes at a time, so that all passes over them stay in the processor's cache.
+    a = 0
+    while a < len(bounds) - 1:
+        b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + CACHED, "right")) - 1)
+        part, starts = slice(bounds[a], bounds[b]), bounds[a:b] - bounds[a]
+        own, other = low[part], high[part]
+        turned = np.empty_like(own)
+        for k in range(n):
+            np.multiply(own, factors[k], out=turned)
+            turned += other
+            np.minimum.reduceat(turned, starts, out=out[k, a:b])
+        a = b
     return out
 
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each set sorted and without repeats."""
-    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((hashes, doc))
-    hashes, doc = hashes[order], doc[order]
+    hashes = hashes.copy()
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        hashes[a:b].sort()
     new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-    return hashes[new], np.searchsorted(doc[new], np.arange(len(bounds)))
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    return hashes[new], before(new)[bounds]
 
 
 def char_shingles(n: int) -> Shingler:
@@ -140,8 +148,8 @@ def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True, bands: tup
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
     """id and component of the texts that share a bucket with another one, over any number of steps."""
-    keys = staged(sets.select("id", F.explode("bands").alias("key")), "band-keys")
-    shared = staged(keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").drop("last"), "buckets")
+    keys = sets.select("id", F.explode("bands").alias("key"))
+    shared = staged(keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
     return connected_components(keys.join(shared, "key").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
 
 
