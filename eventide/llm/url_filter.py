@@ -53,11 +53,11 @@ def _grams(texts: DataFrame, *columns: str) -> DataFrame:
 def gram_scores(texts: DataFrame, trained: DataFrame) -> DataFrame:
     """gram and score: log-likelihood ratio of its last character, accepted over rejected.
 
-    ``trained`` has text, n and decided. Each order's estimate leans on the next
+    ``trained`` has text and decided. Each order's estimate leans on the next
     shorter context, the more the rarer the context is.
     """
-    of = lambda verdict: F.sum(F.when(F.col("decided") == verdict, F.col("n")).otherwise(0)).alias(verdict)
-    seen = staged(_grams(trained, "n", "decided").groupBy("gram").agg(of("allow"), of("block")), "url-grams")
+    of = lambda verdict: F.count(F.when(F.col("decided") == verdict, 1)).alias(verdict)
+    seen = staged(_grams(trained, "decided").groupBy("gram").agg(of("allow"), of("block")), "url-grams")
     tails = F.transform(F.sequence(F.lit(0), F.lit(ORDER)), lambda k: F.substring(F.col("gram"), F.lit(ORDER + 1) - k, k))
     counts = staged(
         seen.select(F.explode(tails).alias("part"), "allow", "block").groupBy("part").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")),
@@ -87,13 +87,15 @@ def judged_urls(pages: DataFrame, rules: list[Rule], max_blocked: float = 0.01)
     """
     host, path = host_and_path(F.col("url"))
     parsed = with_rule(pages.select("page_id", host.alias("host"), path.alias("path")), rules)
-    # Numbers name single pages, so any number counts as the same sign.
-    parsed = parsed.withColumn("text", F.regexp_replace(F.concat("host", "path"), "[0-9]+", "0"))
-    texts = staged(parsed.where("text != ''").groupBy("text", "decided").agg(F.count("*").alias("n")), "url-texts")
+    parsed = parsed.withColumn("text", F.concat("host", "path"))
+    # Each distinct URL counts once. Its number stands for it where its places are scored one by one.
+    texts = parsed.where("text != ''").select("text", "decided").distinct()
+    texts = staged(texts.withColumn("id", F.monotonically_increasing_id()), "url-texts")
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     scores = staged(gram_scores(texts, texts.where(F.col("decided").isNotNull() & ~held_out)), "url-gram-scores")
     distinct = texts.where(F.col("decided").isNull() | held_out)
-    scored = staged(_grams(distinct, "text", "decided", "n").join(scores, "gram").groupBy("text", "decided").agg(F.avg("score").alias("score")), "url-scores")
+    means = _grams(distinct, "id").join(scores, "gram").groupBy("id").agg(F.avg("score").alias("score"))
+    scored = staged(distinct.join(means, "id").select("text", "decided", "score"), "url-scores")
     rejects = bool(texts.where("decided = 'block'").limit(1).count())
     cutoff, n = scored.where("decided = 'allow'").agg(F.percentile_approx("score", max_blocked, 10000), F.count("*")).first()
     open_ = scored.where("decided is null").select(F.col("text").alias("__text"), "score")

@@ -30,3 +30,12 @@ def test_models_tell_unseen_hosts_apart(spark):
     found = [r for r in U.judged_urls(pages, RULES).collect() if r["rule"] is None]
     right = [(r["verdict"] == "block") == any(b in urlsplit("http://" + r["host"]).netloc for b in bad) for r in found]
     assert len(right) == 3000 and sum(right) > 0.95 * len(right)
+
+
+def test_numbered_pages_of_few_hosts_suffice(spark):
+    """Made-up hosts: two under rules and two without one, with many numbered pages each."""
+    hosts = ["library.org", "casino-win.net", "library.info", "casino-win.info"]
+    pages = spark.createDataFrame([(4 * i + k, f"http://{h}/fr/{i * 37}") for i in range(600) for k, h in enumerate(hosts)], "page_id long, url string")
+    found = [r for r in U.judged_urls(pages, RULES).collect() if r["rule"] is None]
+    right = [(r["verdict"] == "block") == (r["host"] == "casino-win.info") for r in found]
+    assert len(right) == 1200 and sum(right) > 0.95 * len(right)
