@@ -2,9 +2,10 @@
 
 Fixed base rules reject texts that are too short or repeat themselves. Further
 rules compare one measure of a text with a cutoff. Cutoffs are chosen per
-stratum (the language) on labelled documents: an exact binomial bound must show,
-with the error probability shared among all tests, that a rule rejects no more
-than its share of the good documents.
+stratum (the language) on labelled documents. One part of them puts the cutoffs of
+all rules in one order, from mild to strict. On the rest an exact binomial bound
+must show that all cutoffs up to a place in that order together reject few enough
+of the good documents.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ MAX_REPEATED = 0.5
 # Rules reject texts whose measure is high; a measure is a whole number of thousandths.
 RULES = ["symbols", "long_words", "short_words", "dup_lines", "repeats"]
 STEPS = 1000
+# One in so many labelled documents helps to order the cutoffs; the others test them.
+ORDERING = 4
 
 
 def _count(column: pa.Array) -> np.ndarray:
@@ -117,8 +120,35 @@ def upper_bound(errors: int, n: int, delta: float) -> float:
     return high
 
 
+def order_cutoffs(steps: pd.DataFrame) -> list[tuple[str, int]]:
+    """Pairs of rule and cutoff; applied one after another, they reject more and more.
+
+    ``steps`` has the good and bad labelled documents per rule and value of its measure.
+    The next cutoff is always one of the rule that can still reject the most bad
+    documents for each good one.
+    """
+    tails = {}
+    for rule, group in steps.sort_values("step", ascending=False).groupby("rule"):
+        useful = (group["bad"] > 0).to_numpy()
+        tails[rule] = [group["step"].to_numpy()[useful], *(np.append(0, group[c].cumsum().to_numpy()[useful]) for c in ("good", "bad"))]
+
+    def gain(rule: str, i: int) -> float:
+        _, good, bad = tails[rule]
+        return max((bad[i + 1 :] - bad[i]) / (good[i + 1 :] - good[i] + 1), default=0.0)
+
+    at = dict.fromkeys(tails, 0)
+    gains = {rule: gain(rule, 0) for rule in tails}
+    ordered = []
+    while any(gains.values()):
+        rule = max(gains, key=gains.get)
+        ordered.append((rule, int(tails[rule][0][at[rule]])))
+        at[rule] += 1
+        gains[rule] = gain(rule, at[rule])
+    return ordered
+
+
 def choose_cutoff(steps: pd.DataFrame, max_rate: float, delta: float) -> int | None:
-    """The cutoff for one rule in one stratum, or None.
+    """The cutoff for one measure in one stratum, or None.
 
     ``steps`` has the good and bad labelled documents per value of the measure.
     Cutoffs are tested from the mildest on until one can't be shown to reject at
@@ -166,22 +196,37 @@ def fit_cutoffs(counts: DataFrame, labels: DataFrame, max_rate: float = 0.01, de
     all strata at once with probability 1 - ``delta``.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    tested = (
-        counts.where(~base_failed(F.col("counts"))).join(known, "doc_id")
-        .select("stratum", "quality", F.explode(_steps(F.col("counts"))).alias("rule", "step"))
-        .groupBy("stratum", "rule", "step")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    )
-    tested = staged(tested, "quality-steps")
-    tests = max(1, tested.select("stratum", "rule").distinct().count())
+    orders = F.pmod(F.xxhash64("doc_id"), F.lit(ORDERING)) == 0
+    measured = counts.where(~base_failed(F.col("counts"))).join(known, "doc_id")
+    measured = staged(measured.select("stratum", "quality", orders.alias("orders"), _steps(F.col("counts")).alias("steps")), "quality-steps")
+    good_and_bad = F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")
+
+    def order(group: pd.DataFrame) -> pd.DataFrame:
+        found = order_cutoffs(group)
+        rows = [(group["stratum"].iloc[0], len(found) - i, rule, cutoff) for i, (rule, cutoff) in enumerate(found)]
+        return pd.DataFrame(rows, columns=["stratum", "step", "rule", "cutoff"])
+
+    per_rule = measured.where("orders").select("stratum", "quality", F.explode("steps").alias("rule", "step"))
+    per_rule = per_rule.groupBy("stratum", "rule", "step").agg(*good_and_bad)
+    # The mildest cutoff has the highest step, the strictest has 1.
+    ordered = staged(per_rule.groupBy("stratum").applyInPandas(order, "stratum string, step int, rule string, cutoff int"), "quality-cutoff-order")
+
+    # A document's step is that of the mildest cutoff that rejects it; 0 if none does.
+    sequences = ordered.groupBy("stratum").agg(F.collect_list(F.struct("step", "rule", "cutoff")).alias("ordered"))
+    rejecting = F.filter("ordered", lambda c: F.element_at("steps", c["rule"]) >= c["cutoff"])
+    step = F.coalesce(F.array_max(F.transform(rejecting, lambda c: c["step"])), F.lit(0))
+    tested = measured.where("not orders").join(sequences, "stratum").select("stratum", "quality", step.alias("step"))
+    tested = staged(tested.groupBy("stratum", "step").agg(*good_and_bad), "quality-tests")
+    tests = max(1, tested.select("stratum").distinct().count())
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        cutoff = choose_cutoff(group, max_rate / len(RULES), delta / tests)
-        found = [] if cutoff is None else [(group["stratum"].iloc[0], group["rule"].iloc[0], cutoff)]
-        return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
+        last = choose_cutoff(group, max_rate, delta / tests)
+        found = [] if last is None else [(group["stratum"].iloc[0], last)]
+        return pd.DataFrame(found, columns=["stratum", "last"])
 
-    chosen = tested.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
-    return chosen.groupBy("stratum").agg(
+    chosen = tested.groupBy("stratum").applyInPandas(choose, "stratum string, last int")
+    cutoffs = ordered.join(chosen, "stratum").where("step >= last").groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    return cutoffs.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
 

@@ -64,3 +64,18 @@ def test_verdicts_on_labelled_junk(spark):
     assert kept.columns == whole.columns and kept.count() == 3000
     assert Q.keep_good(docs.limit(0), labels).count() == 0
     assert Q.quality_verdicts(docs, labels.limit(0)).where("kept").count() == 4000
+
+
+def test_some_hundred_good_documents_per_language_suffice(spark):
+    """Made-up counts: 900 good documents in two languages, 200 in a third; bad ones have many symbols or long words."""
+    rows = []
+    for stratum, n in (("a", 900), ("b", 900), ("c", 200)):
+        for i in range(n):
+            rows.append((len(rows), stratum, (100, 450 + i % 100, i % 3, 0, 0), 1))
+            if i % 5 == 0:
+                rows.append((len(rows), stratum, (100, 500, 90, 0, 0) if i % 2 else (100, 1500, 0, 0, 0), 0))
+    kind = ", ".join(f"{c}: bigint" for c in Q.COUNTS)
+    table = spark.createDataFrame(rows, f"doc_id long, stratum string, counts struct<{kind}>, quality int")
+    cutoffs = Q.fit_cutoffs(table.drop("quality"), table.select("doc_id", "quality"))
+    kept = {(r["stratum"], r["quality"]): r["n"] for r in Q.judge(table, cutoffs).where("kept").groupBy("stratum", "quality").agg(Q.F.count("*").alias("n")).collect()}
+    assert kept == {("a", 1): 900, ("b", 1): 900, ("c", 1): 200, ("c", 0): 40}
