@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from eventide.llm.near_duplicates import char_shingles, near_duplicates
 from eventide.llm.storage import staged
 
-SHINGLE = 12
-# A pair of lines at a similarity of 0.8 is missed once in 600 times, one at 0.9 once in 2 million.
-BANDS = (16, 5)
+# Short, so that a changed letter or word leaves most shingles of an ordinary line as they are.
+SHINGLE = 5
+# A pair of lines at a similarity of 0.8 is missed once in 700 times, one at 0.9 once in 80 million.
+# Unlike lines share some short shingles too; bands of seven values keep most of them apart.
+BANDS = (28, 7)
 
 
 def lines(docs: DataFrame) -> DataFrame:

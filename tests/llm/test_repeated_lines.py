@@ -6,7 +6,7 @@ from test_near_duplicates import components
 
 def shingles(line):
     data = bytes(c + 32 if 65 <= c <= 90 else c for c in line.encode())
-    return {data[i : i + 12] for i in range(max(1, len(data) - 11))}
+    return {data[i : i + 5] for i in range(max(1, len(data) - 4))}
 
 
 def test_equals_a_comparison_of_all_lines(spark):
@@ -32,3 +32,16 @@ def test_equals_a_comparison_of_all_lines(spark):
         kept = [line for k, line in enumerate(parts) if (i, k) not in first or first[i, k] == (i, k)]
         assert (got[i]["n_lines"], got[i]["n_removed"], got[i]["kept"]) == (len(parts), len(parts) - len(kept), "\n".join(kept))
     assert L.with_lines_kept(docs.limit(0)).count() == 0
+
+
+def test_short_lines_that_differ_in_a_letter_or_word(spark):
+    """Made-up lines of 54 to 69 characters."""
+    text = [
+        "Read our terms of use before you post a comment on this page",
+        "Read our terms of use before you post a comment in this page",
+        "Subscribe to the weekly newsletter of the town library and museum now",
+        "Subscribe to the weekly newsletter by the town library and museum now",
+        "The harbour was quiet when the last ferry came back in",
+    ]
+    docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in L.with_lines_kept(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0}
