@@ -7,15 +7,18 @@ whole table and returns one row per document (or page).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
     decontamination, mixing, near_duplicates, personal_data, quality_rules, repeated_bytes,
-    repeated_lines, repeated_text, token_store, url_filter,
+    repeated_lines, repeated_text, token_alignment, token_counts, token_store, url_filter, whitening,
 )
 from eventide.llm.storage import read_table, staged
 from eventide.session import new_run_dir
+from eventide.tables import table_path
 
 
 def judge_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -102,3 +105,27 @@ def remove_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     return repeated_bytes.removed_bytes(
         read_table(spark, base, "documents"), "n_bytes long, n_removed long, n_spans long, kept_sha256 string", repeated_bytes.byte_digest
     )
+
+
+def count_tokens(spark: SparkSession, base: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of ``limit`` tokens."""
+    counted = token_counts.with_token_counts(read_table(spark, base, "documents"), token_store.tokenizer_file())
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def align_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, and how well its links fit all documents."""
+    return token_alignment.aligned_tokens(
+        read_table(spark, base, "documents"), token_store.tokenizer_file(), token_store.tokenizer_file("piece_bpe_32k.model"),
+        "groups_sha256 string", lambda groups: hashlib.sha256(groups).hexdigest() if groups else "",
+    )
+
+
+def whiten_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding on the four leading components, scaled to unit variance."""
+    white = whitening.whitened(spark.read.parquet(table_path(base, "embeddings")).select("vec_id", "embedding"))
+    return white.select(
+        "vec_id", "white.component", "white.n", F.col("white.deviation").cast("long").alias("deviation"),
+        F.col("white.value").alias("whitened"), "white.explained", "white.identity_error",
+    )
