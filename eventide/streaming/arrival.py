@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts: a single file becomes a one-name glob."""
     fs, hpath = _fs(spark, path)

@@ -342,7 +342,7 @@ def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = N
 
 # Oracle SQL (DuckDB) for the final outputs. The watermark at a row is the
 # greatest event time among rows of smaller seq, minus the delay.
-def _arrival_windows_sql(source: str, ts_us: str, size_us: int, slide_us: int, *, delay_us: int = 0,
+def arrival_windows_sql(source: str, ts_us: str, size_us: int, slide_us: int, *, delay_us: int = 0,
                          late_us: int = 0, where: str = "TRUE", cols: str = "") -> str:
     n = size_us // slide_us
     sel = f"{cols}, " if cols else ""
@@ -361,7 +361,7 @@ FROM w WHERE wm IS NULL OR e + {late_us} > wm
 
 
 _HOUR = 3_600_000_000
-_UB_WINDOWS = _arrival_windows_sql("user_behavior", "ts * 1000000", _HOUR, _HOUR, where="behavior = 'pv'",
+_UB_WINDOWS = arrival_windows_sql("user_behavior", "ts * 1000000", _HOUR, _HOUR, where="behavior = 'pv'",
                                    cols="user_id")
 
 PAGE_VIEWS_JOB_SQL = f"SELECT window_start, window_end, count(*) AS pv FROM ({_UB_WINDOWS}) GROUP BY ALL"
@@ -374,12 +374,12 @@ HOT_ITEMS_JOB_SQL = f"""
 SELECT window_end, rank::INTEGER AS rank, item_id, cnt FROM (
   SELECT window_end, item_id, cnt, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank
   FROM (SELECT window_end, item_id, count(*) AS cnt
-        FROM ({_arrival_windows_sql("user_behavior", "ts * 1000000", _HOUR, 300_000_000,
+        FROM ({arrival_windows_sql("user_behavior", "ts * 1000000", _HOUR, 300_000_000,
                                     where="behavior = 'pv'", cols="item_id")}) GROUP BY ALL)
 ) WHERE rank <= 3
 """
 
-_MK_WINDOWS = _arrival_windows_sql("app_marketing", "ts * 1000", _HOUR, 10_000_000,
+_MK_WINDOWS = arrival_windows_sql("app_marketing", "ts * 1000", _HOUR, 10_000_000,
                                    where="behavior <> 'Unistall'", cols="channel, behavior")
 
 MARKETING_CHANNEL_JOB_SQL = f"""
@@ -395,7 +395,7 @@ FROM ({_MK_WINDOWS}) GROUP BY window_start, window_end
 def _hot_url_counts_job_sql() -> str:
     from eventide.sources.access_log import INGEST_ACCESS_LOG_SQL
 
-    windows = _arrival_windows_sql(f"({INGEST_ACCESS_LOG_SQL})", "epoch_us(ts)", 600_000_000, 5_000_000,
+    windows = arrival_windows_sql(f"({INGEST_ACCESS_LOG_SQL})", "epoch_us(ts)", 600_000_000, 5_000_000,
                                    delay_us=60_000_000, late_us=60_000_000, cols="url")
     return f"SELECT window_start, window_end, url, count(*) AS cnt FROM ({windows}) GROUP BY ALL"
 
@@ -566,44 +566,6 @@ SELECT order_id, CASE WHEN nxt IS NOT NULL AND nxt - ts < 900 THEN 'paid' ELSE '
 """
 
 
-def _watermarked_stream(run: LiveRun, base: str, table: str, lateness: str) -> DataFrame:
-    """The log with its arrival stage run and the end-of-input row, watermarked ``lateness`` behind."""
-    stage = run.arrivals(T.table_path(base, table))
-    return stage.stream().withWatermark("ts", lateness)
-
-
-def login_burst_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                    seal: bool | None = None, lateness: str = "1 hour") -> DataFrame:
-    """Bursts of at least two login failures within 2 s that no other event cancels.
-
-    Rows wait up to ``lateness`` for earlier rows to arrive; each burst is
-    reported once the watermark passes its end.
-    """
-    from eventide.streaming import keyed
-
-    _ship_by_value(keyed)
-
-    run = LiveRun(spark, "login_burst_job", root, max_files_per_trigger, seal)
-    rows = _watermarked_stream(run, base, T.LOGIN_LOG, lateness)
-    bursts = rows.select("user_id", "event_type", "event_us", "seq", "end_of_input", "ts").groupBy(
-        "user_id"
-    ).applyInPandasWithState(
-        keyed.failure_bursts(2, duration_micros("2 seconds")), keyed.BURST_SCHEMA,
-        "start long, last long, n long, buf_us array<long>, buf_seq array<long>, buf_fail array<boolean>",
-        "append", "EventTimeTimeout",
-    )
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.filter(F.col("user_id").isNotNull()).select(
-            "user_id", F.timestamp_micros("first_us").alias("first_fail_ts"),
-            F.timestamp_micros("last_us").alias("last_fail_ts"), "fails",
-            F.lit("login fail in 2 seconds").alias("msg"),
-        )
-
-    run.sink(bursts, "bursts", batch_writer(run.table("output"), shape))
-    return run.read("output", "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, fails long, msg string")
-
-
 def _latest_orders(run: LiveRun, base: str) -> DataFrame:
     """Each order's status after the newest micro-batch that touched it.
 
@@ -658,162 +620,3 @@ def order_deadline_job(spark: SparkSession, base: str, root: str | None = None,
     reported = run.read("output", "create_ts timestamp, pay_ts timestamp")
     now = reported.agg(F.max(F.greatest("create_ts", "pay_ts"))).first()[0]
     return verdicts.filter(F.col("deadline") < F.lit(now).cast("timestamp"))
-
-
-def tx_reconcile_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-                     seal: bool | None = None, lateness: str = "1 hour") -> DataFrame:
-    """Pair payments with receipts within 5 s; matched pairs to the main output, leftovers to two side outputs."""
-    from eventide.functions.text import is_blank
-    from eventide.streaming import keyed
-
-    _ship_by_value(keyed)
-
-    run = LiveRun(spark, "tx_reconcile_job", root, max_files_per_trigger, seal)
-    orders = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
-    receipts = T.with_event_time(run.source(T.table_path(base, T.RECEIPT_LOG)))
-    pays = orders.filter(~is_blank("tx_id")).select(
-        F.lit("pay").alias("side"), "tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"),
-        micros("ts").alias("event_us"), "seq", F.lit(False).alias("end_of_input"), "ts",
-    )
-    recs = receipts.select(
-        F.lit("receipt").alias("side"), "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel",
-        micros("ts").alias("event_us"), "seq", F.lit(False).alias("end_of_input"), "ts",
-    )
-    # Each side carries its own watermark, so each has a source for the end-of-input
-    # row, which stays empty while the log is open.
-    pays = pays.unionByName(_end_of_input_rows(run, pays, "pays"))
-    recs = recs.unionByName(_end_of_input_rows(run, recs, "receipts"))
-    both = pays.withWatermark("ts", lateness).unionByName(recs.withWatermark("ts", lateness))
-    results = both.groupBy("tx_id").applyInPandasWithState(
-        keyed.reconcile_transactions(duration_micros("5 seconds")), keyed.RECONCILE_SCHEMA,
-        "side array<string>, event_us array<long>, seq array<long>, order_id array<long>, "
-        "pay_channel array<string>, matched array<boolean>",
-        "append", "EventTimeTimeout",
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{run.table('output')}/batch={batch_id}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            batch.filter(F.col("tx_id").isNotNull()).write.mode("overwrite").partitionBy("status").parquet(target)
-
-    run.sink(results, "reconcile", write)
-    out = run.read("output", "tx_id string, order_id long, pay_us long, pay_channel string, receipt_us long, status string")
-    return out.select(
-        "tx_id", "order_id", F.timestamp_micros("pay_us").alias("pay_ts"), "pay_channel",
-        F.timestamp_micros("receipt_us").alias("receipt_ts"), "status",
-    )
-
-
-def _end_of_input_rows(run: LiveRun, like: DataFrame, name: str) -> DataFrame:
-    """A stream shaped like ``like`` that holds the end-of-input row once the log is closed."""
-    from eventide.streaming.arrival import END_OF_INPUT_US
-
-    path = run.table(f"end_of_input_{name}")
-    ends = {
-        "event_us": F.lit(END_OF_INPUT_US),
-        "end_of_input": F.lit(True),
-        "ts": F.timestamp_micros(F.lit(END_OF_INPUT_US)),
-    }
-    row = run.spark.range(1).select(*[
-        ends.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in like.schema.fields
-    ])
-    write_once(row.limit(0), f"{path}/closed=false")
-    if run.seal:
-        write_once(row, f"{path}/closed=true")
-    return run.spark.readStream.schema(row.schema).parquet(f"{path}/*")
-
-
-# --- ad clicks ----------------------------------------------------------------
-
-def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
-               seal: bool | None = None, lateness: str = "1 day", max_clicks: int = 100) -> DataFrame:
-    """Daily click cap, warnings to a side table, then passed clicks per province every 5 s over the last hour.
-
-    Three stages. The arrival stage stamps every click. The cap stage keys
-    clicks by (user, ad, UTC day), releases each once its rank is final
-    (``lateness`` bounds how late a click may arrive) and writes passed
-    clicks to ``tables/passed`` and warnings to ``tables/warnings``. The
-    province stage runs its own arrival stage over the passed clicks, so a
-    passed click counts in a window only if the window ends after every
-    earlier passed click, and appends each window once it has closed.
-    """
-    from pyspark.sql import Window
-
-    from eventide.operators.marketing import WARNING
-    from eventide.streaming import keyed
-
-    _ship_by_value(keyed)
-
-    keep = max_clicks + 1
-    group = ["user_id", "ad_id", "_day"]
-
-    def mark_beyond_cap(rows: DataFrame, batch_id: int) -> DataFrame:
-        # Within one batch, a click behind ``keep`` others of its group is dropped
-        # for certain. The ranking keeps ``keep`` rows per group and task before
-        # its shuffle, so a hot group is never sorted whole; every row then meets
-        # its group's cut (ts, seq) in a join that adaptive execution can split.
-        rows = rows.withColumn("_day", F.floor(micros("ts") / F.lit(keyed.DAY_US)).cast("long"))
-        order = Window.partitionBy(*group).orderBy("ts", "seq")
-        cut = (
-            rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= keep)
-            .filter(F.col("_r") == keep)
-            .select(*group, F.struct("ts", "seq").alias("_cut"))
-        )
-        beyond = F.coalesce(F.struct("ts", "seq") > F.col("_cut"), F.lit(False))
-        return rows.join(cut, group, "left").withColumn("_beyond", beyond).drop("_cut")
-
-    run = LiveRun(spark, "ad_geo_job", root, max_files_per_trigger, seal)
-    clicks = run.arrivals(T.table_path(base, T.AD_CLICK_LOG), prepare=mark_beyond_cap)
-    if not path_exists(spark, clicks.stamped):
-        return run.read("output", _PROVINCE_COUNTS)
-    candidates = clicks.stream().filter(F.col("end_of_input") | ~F.col("_beyond"))
-    decided = candidates.withWatermark("ts", lateness).select(
-        "user_id", "ad_id", F.col("_day").alias("day"), "province", "city", "event_us", "seq", "wm_us",
-        "end_of_input", "ts",
-    ).groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        keyed.click_cap(max_clicks, duration_micros(lateness)), keyed.CLICK_CAP_SCHEMA,
-        "t_us array<long>, t_seq array<long>, t_prov array<string>, t_city array<string>, "
-        "t_rel array<long>, t_done array<boolean>, passed long, warned boolean",
-        "append", "EventTimeTimeout",
-    )
-    passed_path, warnings_path = run.table("passed"), run.table("warnings")
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("kind").isNotNull()).persist()
-        write_once(batch.filter(F.col("kind") == "pass").select(
-            "user_id", "ad_id", "province", "city", F.timestamp_micros("event_us").alias("ts"), "seq",
-        ), f"{passed_path}/batch={batch_id}")
-        write_once(batch.filter(F.col("kind") == "warn").select(
-            "user_id", "ad_id", F.date_from_unix_date("day").alias("day"),
-            F.timestamp_micros("event_us").alias("ts"),
-            F.lit(WARNING.replace("100", str(max_clicks))).alias("msg"),
-        ), f"{warnings_path}/batch={batch_id}")
-        batch.unpersist()
-
-    run.sink(decided, "cap", split)
-    if not path_exists(spark, passed_path):
-        return run.read("output", _PROVINCE_COUNTS)
-    # One cap batch is one arrival-order stretch spread over several files, so
-    # the province stage takes whole cap batches: no file limit per trigger.
-    province = ArrivalStage(spark, f"{run.root}/province", micros("ts"))
-    passed = spark.readStream.schema(spark.read.parquet(passed_path).schema).parquet(passed_path)
-    province.run(passed, run.checkpoint("province_arrival")).awaitTermination()
-    if run.seal and path_exists(spark, province.stamped):
-        province.seal(province.table())
-    if path_exists(spark, province.stamped):
-        _windowed_counts_job(run, province, ["province"], "1 hour", "5 seconds", where=None)
-    return run.read("output", _PROVINCE_COUNTS)
-
-
-_PROVINCE_COUNTS = "window_start timestamp, window_end timestamp, province string, cnt long"
-
-
-def _ad_geo_job_sql() -> str:
-    from eventide.operators.marketing import CAP_AD_CLICKS_SQL
-
-    windows = _arrival_windows_sql(f"({CAP_AD_CLICKS_SQL})", "ts * 1000000", _HOUR, 5_000_000, cols="province")
-    return f"SELECT window_start, window_end, province, count(*) AS cnt FROM ({windows}) GROUP BY ALL"
-
-
-# Passed clicks per province and window; the watermark runs over passed clicks only.
-AD_GEO_JOB_SQL = _ad_geo_job_sql()

@@ -138,221 +138,3 @@ def payment_deadlines(timeout_us: int):
             yield pd.DataFrame({"order_id": ids, "status": statuses})
 
     return process
-
-
-BURST_SCHEMA = "user_id long, first_us long, last_us long, fails long"
-RECONCILE_SCHEMA = "tx_id string, order_id long, pay_us long, pay_channel string, receipt_us long, status string"
-
-
-def failure_bursts(min_fails: int, span_us: int):
-    """Bursts of failures opened by a failure and spanning ``span_us``, cancelled by any other event.
-
-    Rows wait until the watermark passes them and are released in ``ts, seq``
-    order into a small state machine: the open burst (start, last, count).
-    A burst is reported once the watermark passes its span's end.
-    """
-
-    def process(key, frames, state):
-        if state.exists:
-            start, last, n, buf_us, buf_seq, buf_fail = state.get
-            buf = pd.DataFrame({"event_us": list(buf_us), "seq": list(buf_seq), "fail": list(buf_fail)})
-        else:
-            start, last, n = None, None, 0
-            buf = pd.DataFrame({"event_us": [], "seq": [], "fail": []})
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]]
-                rows = pd.DataFrame({"event_us": rows["event_us"], "seq": rows["seq"],
-                                     "fail": rows["event_type"] == FAIL})
-                buf = pd.concat([buf, rows], ignore_index=True)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        buf = buf.sort_values(["event_us", "seq"], kind="stable")
-        ready, rest = buf[buf["event_us"] <= wm_us], buf[buf["event_us"] > wm_us]
-        out = []
-        for t, failed in zip(ready["event_us"].tolist(), ready["fail"].tolist()):
-            t = int(t)
-            if n and t > start + span_us:
-                if n >= min_fails:
-                    out.append((start, last, n))
-                start, last, n = None, None, 0
-            if failed:
-                if n:
-                    last, n = t, n + 1
-                else:
-                    start, last, n = t, t, 1
-            elif n:
-                start, last, n = None, None, 0
-        if n and start + span_us <= wm_us:
-            if n >= min_fails:
-                out.append((start, last, n))
-            start, last, n = None, None, 0
-        if not n and rest.empty:
-            state.remove()
-        else:
-            state.update((start, last, n, [int(v) for v in rest["event_us"]], [int(v) for v in rest["seq"]],
-                          [bool(v) for v in rest["fail"]]))
-            wake = [int(rest["event_us"].min())] if not rest.empty else []
-            if n:
-                wake.append(start + span_us)
-            state.setTimeoutTimestamp(min(wake) // 1000 + 1)
-        if out:
-            yield pd.DataFrame({"user_id": [key[0]] * len(out), "first_us": [o[0] for o in out],
-                                "last_us": [o[1] for o in out], "fails": [o[2] for o in out]})
-
-    return process
-
-
-def reconcile_transactions(tolerance_us: int):
-    """Pair payments and receipts of one transaction id within the tolerance; report leftovers.
-
-    State: the rows that may still find a partner, with whether they matched.
-    Every new row is paired with every held row of the other side in range.
-    A row that can no longer match (the watermark is past its time plus the
-    tolerance) leaves the state, reported as unmatched if it never matched.
-    """
-    cols = ["side", "event_us", "seq", "order_id", "pay_channel", "matched"]
-
-    def process(key, frames, state):
-        if state.exists:
-            held = pd.DataFrame(dict(zip(cols, [list(v) for v in state.get])))
-        else:
-            held = pd.DataFrame({c: [] for c in cols})
-        out = []
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]].sort_values(["event_us", "seq"], kind="stable")
-                records = held.to_dict("records")
-                for r in rows.to_dict("records"):
-                    r = {c: r.get(c) for c in cols[:-1]}
-                    r["matched"] = False
-                    for h in records:
-                        if h["side"] != r["side"] and abs(int(h["event_us"]) - int(r["event_us"])) <= tolerance_us:
-                            pay, rec = (h, r) if h["side"] == "pay" else (r, h)
-                            out.append((key[0], pay["order_id"], pay["event_us"], rec["pay_channel"],
-                                        rec["event_us"], "matched"))
-                            h["matched"] = True
-                            r["matched"] = True
-                    records.append(r)
-                held = pd.DataFrame(records) if records else held
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if len(held):
-            gone = held["event_us"].astype("int64") + tolerance_us < wm_us
-            for r in held[gone].to_dict("records"):
-                if not r["matched"]:
-                    if r["side"] == "pay":
-                        out.append((key[0], r["order_id"], r["event_us"], None, None, "unmatched_pay"))
-                    else:
-                        out.append((key[0], None, None, r["pay_channel"], r["event_us"], "unmatched_receipt"))
-            held = held[~gone]
-        if len(held):
-            state.update(tuple(
-                [str(v) for v in held["side"]] if c == "side"
-                else [None if pd.isna(v) else int(v) for v in held[c]] if c in ("event_us", "seq", "order_id")
-                else [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in held[c]]
-                if c == "pay_channel" else [bool(v) for v in held[c]]
-                for c in cols
-            ))
-            state.setTimeoutTimestamp((int(held["event_us"].astype("int64").min()) + tolerance_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["tx_id", "order_id", "pay_us", "pay_channel", "receipt_us", "status"]).astype(
-                {"order_id": "Int64", "pay_us": "Int64", "receipt_us": "Int64"}
-            )
-
-    return process
-
-
-CLICK_CAP_SCHEMA = (
-    "kind string, user_id long, ad_id long, day long, province string, city string, event_us long, seq long"
-)
-DAY_US = 86_400_000_000
-
-
-def click_cap(max_clicks: int, lateness_us: int):
-    """The daily click cap per (user, ad, UTC day), decided in ``ts, seq`` order.
-
-    A click is released once the watermark passes ``release_us``: the greatest
-    event time among clicks up to and including it in arrival order, plus the
-    lateness. By then every click of its group that precedes it in ``ts, seq``
-    order has arrived (within the lateness), so its rank is final; and since
-    ``release_us`` never falls along the arrival order, every micro-batch
-    releases a whole arrival-order stretch of clicks.
-
-    The state keeps only the group's first ``max_clicks + 1`` clicks: any
-    other click has ``max_clicks`` clicks before it and is dropped at once.
-    Released clicks stay in the list, so a click arriving after its lateness
-    is dropped rather than overturning an earlier release. Output rows are
-    ``pass`` for clicks within the cap and one ``warn`` at the click after
-    it. The state of a day goes once the watermark passes the day's end plus
-    the lateness; clicks of that day arriving later are dropped.
-    """
-    keep = max_clicks + 1
-    cols = ["event_us", "seq", "province", "city", "release_us", "done"]
-
-    def process(key, frames, state):
-        user_id, ad_id, day = key
-        if pd.isna(user_id) or pd.isna(ad_id) or pd.isna(day):
-            return
-        closes_us = (int(day) + 1) * DAY_US + lateness_us
-        if state.exists:
-            t_us, t_seq, t_prov, t_city, t_rel, t_done, passed, warned = state.get
-            top = pd.DataFrame({"event_us": list(t_us), "seq": list(t_seq), "province": list(t_prov),
-                                "city": list(t_city), "release_us": list(t_rel), "done": list(t_done)})
-        else:
-            passed, warned = 0, False
-            top = pd.DataFrame({c: [] for c in cols})
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]]
-                # too late: the day's state may already be gone
-                rows = rows[rows["wm_us"].isna() | (rows["wm_us"] < closes_us)]
-                rel = rows[["wm_us", "event_us"]].max(axis=1).astype("int64") + lateness_us
-                new = pd.DataFrame({"event_us": rows["event_us"], "seq": rows["seq"],
-                                    "province": rows["province"], "city": rows["city"],
-                                    "release_us": rel, "done": False})
-                top = pd.concat([top, new], ignore_index=True)
-        top = top.sort_values(["event_us", "seq"], kind="stable").reset_index(drop=True)
-        if len(top) > keep:
-            # released clicks stay; the latest open ones go first
-            open_rank = (~top["done"].astype(bool)).cumsum()
-            room = keep - int(top["done"].astype(bool).sum())
-            top = top[top["done"].astype(bool) | (open_rank <= max(room, 0))].reset_index(drop=True)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        out = []
-        for i in range(len(top)):
-            if top.at[i, "done"] or int(top.at[i, "release_us"]) > wm_us:
-                continue
-            top.at[i, "done"] = True
-            if i < max_clicks and passed < max_clicks:
-                passed += 1
-                out.append("pass")
-            elif i == max_clicks and not warned:
-                warned = True
-                out.append("warn")
-            else:
-                out.append(None)
-            if out[-1] is not None:
-                out[-1] = (out[-1], int(top.at[i, "event_us"]), int(top.at[i, "seq"]),
-                           top.at[i, "province"], top.at[i, "city"])
-        out = [o for o in out if o is not None]
-        waiting = top[~top["done"].astype(bool)]
-        if waiting.empty and wm_us >= closes_us:
-            state.remove()
-        else:
-            state.update(([int(v) for v in top["event_us"]], [int(v) for v in top["seq"]],
-                          list(top["province"]), list(top["city"]), [int(v) for v in top["release_us"]],
-                          [bool(v) for v in top["done"]], passed, warned))
-            wake = int(waiting["release_us"].min()) if not waiting.empty else closes_us
-            state.setTimeoutTimestamp(wake // 1000 + 1)
-        if out:
-            yield pd.DataFrame({
-                "kind": [o[0] for o in out], "user_id": [user_id] * len(out), "ad_id": [ad_id] * len(out),
-                "day": [day] * len(out), "province": [o[3] for o in out], "city": [o[4] for o in out],
-                "event_us": [o[1] for o in out], "seq": [o[2] for o in out],
-            })
-
-    return process

@@ -38,7 +38,8 @@ def duckdb_result(sql: str, base: str) -> pd.DataFrame:
     for name in TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 

@@ -21,7 +21,6 @@ CASES = [
     ("login_fail_pattern_job", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
     ("order_timeout_job", jobs.ORDER_TIMEOUT_JOB_SQL),
     ("tx_join_job", payments.MATCH_PAYMENTS_SQL),
-    ("ad_geo_job", jobs.AD_GEO_JOB_SQL),
 ]
 
 
@@ -49,7 +48,6 @@ RESTARTS = [
     ("login_fail_pattern_job", "login_log", jobs.LOGIN_FAIL_PATTERN_JOB_SQL),
     ("order_timeout_job", "order_log", jobs.ORDER_TIMEOUT_JOB_SQL),
     ("login_fail_job", "login_log", logins.LOGIN_FAIL_ALERTS_SQL),
-    ("ad_geo_job", "ad_click_log", jobs.AD_GEO_JOB_SQL),
 ]
 
 
@@ -70,7 +68,6 @@ def test_stop_and_resume_gives_the_same_output(spark, tmp_path, name, table, sql
 KEYED = [
     ("order_status_job", "ORDER_PAYMENT_STATUS_SQL"),
     ("order_deadline_job", "ORDER_DEADLINE_VERDICTS_SQL"),
-    ("tx_reconcile_job", "RECONCILE_PAYMENTS_SQL"),
 ]
 
 
@@ -83,30 +80,6 @@ def test_keyed_jobs_converge_to_the_batch_result(spark, name, sql_name):
     assert_matches_sql(getattr(jobs, name)(spark, base), sql, base)
 
 
-def test_login_burst_job_equals_batch_bursts(spark):
-    from eventide import analyses
-
-    base = data_dir("sf0.01")
-    live = jobs.login_burst_job(spark, base).toPandas()
-    batch = analyses.login_fail_bursts(spark, base).toPandas()
-    assert_same_rows(live, batch)
-
-
-def test_ad_geo_job_warnings_equal_the_batch_warnings(spark, tmp_path):
-    from eventide.operators import marketing
-
-    base = data_dir("sf0.01")
-    root = str(tmp_path / "state")
-    jobs.ad_geo_job(spark, base, root=root, seal=True)
-    warnings = spark.read.parquet(f"{root}/tables/warnings").drop("batch")
-    assert_matches_sql(warnings, marketing.BLACKLIST_WARNINGS_SQL, base)
-
-
-def test_ad_geo_job_on_rows_with_nulls_and_copies(spark):
-    base = data_dir("odd")
-    assert_matches_sql(jobs.ad_geo_job(spark, base), jobs.AD_GEO_JOB_SQL, base)
-
-
 def _revisions_grow_to_the_final_count(revisions, final, keys, count):
     """Counts only grow across revisions of a key, and its last revision is the final count."""
     revisions = revisions.sort_values([*keys, "revision"])
@@ -198,14 +171,3 @@ def test_an_open_log_takes_later_rows_and_a_closed_one_refuses_them(spark, tmp_p
     _append(spark, log, "user_behavior", hour(3), schema)
     with pytest.raises(Exception, match="was closed"):
         jobs.page_views_job(spark, log, root=root)
-
-
-def test_reconciliation_resumes_an_open_log_and_then_closes_it(spark, tmp_path):
-    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
-    receipts = "tx_id string, pay_channel string, ts long, seq long"
-    _append(spark, log, "order_log", [(1, "pay", "a", 1000, 1)], ORDERS)
-    _append(spark, log, "receipt_log", [("a", "card", 1002, 1)], receipts)
-    jobs.tx_reconcile_job(spark, log, root=root)
-    _append(spark, log, "order_log", [(2, "pay", "b", 1010, 2)], ORDERS)
-    found = {r.tx_id: r.status for r in jobs.tx_reconcile_job(spark, log, root=root, seal=True).collect()}
-    assert set(found) == {"a", "b"} and found["a"] == "matched" and found["b"] != "matched"
