@@ -11,6 +11,9 @@ resumed, so the log is closed at its end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,10 +76,13 @@ class LiveRun:
         return query
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        path = self.table(name)
+        return self.read_batches(self.table(name), schema).drop("batch")
+
+    def read_batches(self, path: str, schema: StructType | str) -> DataFrame:
+        """A table with one folder per micro-batch, and the ``batch`` of each row; ``schema`` is that of an empty one."""
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch")
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
+        return self.spark.read.parquet(path)
 
     def arrivals(self, path: str, *, millis: bool = False, delay: str = "0 seconds", prepare=None,
                  typed: bool = True) -> ArrivalStage:
@@ -276,6 +282,29 @@ def behavior_ingest_job(spark: SparkSession, lines_path: str, root: str | None =
     )
 
 
+def text_log_follow_job(spark: SparkSession, folder: str, root: str | None = None,
+                        max_files_per_trigger: int = 10_000) -> DataFrame:
+    """Number every line of a growing folder of text files in arrival order: ``arrival, line``.
+
+    The numbers of each file's lines are stored with every micro-batch, so they
+    go on after a restart and don't depend on how many files arrive at once. A
+    file must be complete when it appears in the folder.
+    """
+    from eventide.sources.lines import number_lines, read_lines
+
+    run = LiveRun(spark, "text_log_follow_job", root, max_files_per_trigger)
+    numbered_to = run.table("numbered_files")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = run.read_batches(numbered_to, "last long").filter(F.col("batch") < batch_id).agg(F.max("last")).first()[0]
+        lines, pieces = number_lines(batch, before or 0)
+        write_once(pieces, f"{numbered_to}/batch={batch_id}")
+        write_once(lines, f"{run.table('output')}/batch={batch_id}")
+
+    run.sink(read_lines(spark, folder, streaming=True, maxFilesPerTrigger=str(run.max_files)), "lines", write)
+    return run.read("output", "arrival long, line string")
+
+
 # --- bitmap visitors ----------------------------------------------------------
 
 def _bloom_run(spark, base, root, max_files_per_trigger, name, seal=None):
@@ -620,3 +649,18 @@ def order_deadline_job(spark: SparkSession, base: str, root: str | None = None,
     reported = run.read("output", "create_ts timestamp, pay_ts timestamp")
     now = reported.agg(F.max(F.greatest("create_ts", "pay_ts"))).first()[0]
     return verdicts.filter(F.col("deadline") < F.lit(now).cast("timestamp"))
+
+
+# --- running until stopped -------------------------------------------------------
+
+def keep_running(job: Callable[..., DataFrame], spark: SparkSession, base: str, root: str, stopped: Event,
+                 every: str = "10 seconds", **options) -> None:
+    """Run a live job until ``stopped`` is set, taking up new rows ``every`` so often.
+
+    Each turn goes on from the checkpoints below ``root``, and so does the next
+    call with the same ``root``. Readers find the job's tables there meanwhile.
+    """
+    while True:
+        job(spark, base, root=root, **options)
+        if stopped.wait(duration_micros(every) / 1_000_000):
+            return

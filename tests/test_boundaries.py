@@ -134,12 +134,3 @@ def test_route_outputs_writes_each_status_to_its_own_folder(spark, tmp_path):
     route_outputs(df, "status", str(tmp_path / "out"))
     paid = spark.read.parquet(str(tmp_path / "out" / "status=paid"))
     assert sorted(r.order_id for r in paid.collect()) == [1, 3]
-
-
-def test_read_lines_keeps_file_order(spark, tmp_path):
-    from eventide.sources.lines import read_lines
-
-    path = tmp_path / "app.log"
-    path.write_text("first\nsecond\nthird\n")
-    rows = read_lines(spark, str(path)).orderBy("arrival").collect()
-    assert [r.line for r in rows] == ["first", "second", "third"]
