@@ -200,12 +200,12 @@ def ad_geo_job(spark: SparkSession, base: str, root: str | None = None, max_file
                              before=batch_id)
         days, tag = clicks.add(batch, batch_id), str(batch_id)
         rows = clicks.read(days)
-        warned = blacklist_warnings(rows.drop("part"), max_clicks)
+        warned = blacklist_warnings(rows, max_clicks)
         warnings.put(warned.withColumn("part", part_of("ts", clicks.unit_us)), days, tag)
 
         old = _earliest_after({hour: note for hour, (_, _, note) in passed.parts.items()})
         hours = [d * DAY_HOURS + k for d in days for k in range(DAY_HOURS)]
-        kept = cap_ad_clicks(rows.drop("part").filter("ts is not null"), max_clicks)
+        kept = cap_ad_clicks(rows.filter("ts is not null"), max_clicks)
         changed = passed.put(kept.withColumn("part", part_of("ts", HOUR_US)), hours, tag)
         new = _earliest_after({hour: note for hour, (_, _, note) in passed.parts.items()})
         again = {h + k for h in changed for k in (0, 1)} | {h for h in {*old, *new} if old.get(h) != new.get(h)}

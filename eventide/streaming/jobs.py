@@ -21,16 +21,18 @@ from pyspark.sql.types import StructType
 from eventide import tables as T
 from eventide.functions.bitmap import visitor_offset
 from eventide.functions.time import duration_micros, micros
+from eventide.operators.windows import top_n_per_window
+from eventide.plans.scans import prefix_aggregate
 from eventide.session import ensure_utc, new_run_dir
 from eventide.streaming.arrival import ArrivalStage, path_exists, stream_path, write_once
 from eventide.streaming.live import (
+    WindowCounts,
     batch_writer,
     closed_distinct_counts,
-    closed_window_counts,
     open_windows,
-    ranked,
     with_bounds,
 )
+from eventide.streaming.revised import PartTable, TimeLog
 
 
 def _ship_by_value(module) -> None:
@@ -98,19 +100,20 @@ class LiveRun:
         return stage
 
 
-def _windowed_counts_job(
-    run: LiveRun, stage: ArrivalStage, keys, size, slide, *, where, delay="0 seconds", lateness="0 seconds",
-    count_name="cnt", extra_columns=(),
-):
-    windows = open_windows(stage.stream(), size, slide, delay=delay, lateness=lateness, where=where,
-                           columns=list(keys))
-    counts = closed_window_counts(windows, keys, count_name)
+def _windowed_counts_job(run: LiveRun, stage: ArrivalStage, keys: str, size: str, slide: str | None, shape, **options) -> None:
+    """Write ``shape`` of each micro-batch's closed window counts to the output table."""
+    counts = WindowCounts(run.spark, run.table("window_counts"), keys, size, slide, **options)
 
-    def shape(batch: DataFrame) -> DataFrame:
-        out = with_bounds(batch, size)
-        return out.select("window_start", "window_end", *extra_columns, *keys, count_name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{run.table('output')}/batch={batch_id}"
+        if not path_exists(run.spark, f"{target}/_SUCCESS"):
+            write_once(shape(counts.closed(batch, batch_id)), target)
 
-    run.sink(counts, "windows", batch_writer(run.table("output"), shape))
+    run.sink(stage.stream(), "windows", write)
+
+
+def _top(n: int, key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: top_n_per_window(counts, [key], n)
 
 
 def _views():
@@ -130,9 +133,7 @@ def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_f
     run = LiveRun(spark, "hot_items_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
-        windows = open_windows(stage.stream(), "1 hour", "5 minutes", where=_views(), columns=["item_id"])
-        run.sink(closed_window_counts(windows, ["item_id"]), "windows",
-                 batch_writer(run.table("output"), ranked(["item_id"], 3, "1 hour")))
+        _windowed_counts_job(run, stage, "item_id long", "1 hour", "5 minutes", _top(3, "item_id"), where=_views())
     return run.read("output", _RANKED_ITEMS)
 
 
@@ -142,7 +143,7 @@ def page_views_job(spark: SparkSession, base: str, root: str | None = None, max_
     run = LiveRun(spark, "page_views_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
-        _windowed_counts_job(run, stage, [], "1 hour", None, where=_views(), count_name="pv")
+        _windowed_counts_job(run, stage, "", "1 hour", None, lambda c: c.withColumnRenamed("cnt", "pv"), where=_views())
     return run.read("output", "window_start timestamp, window_end timestamp, pv long")
 
 
@@ -168,7 +169,8 @@ def marketing_channel_job(spark: SparkSession, base: str, root: str | None = Non
     run = LiveRun(spark, "marketing_channel_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
     if path_exists(spark, stage.stamped):
-        _windowed_counts_job(run, stage, ["channel", "behavior"], "1 hour", "10 seconds", where=_not_uninstall())
+        _windowed_counts_job(run, stage, "channel string, behavior string", "1 hour", "10 seconds", lambda c: c,
+                             where=_not_uninstall())
     return run.read("output", "window_start timestamp, window_end timestamp, channel string, behavior string, cnt long")
 
 
@@ -178,10 +180,8 @@ def marketing_total_job(spark: SparkSession, base: str, root: str | None = None,
     run = LiveRun(spark, "marketing_total_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.APP_MARKETING), millis=True)
     if path_exists(spark, stage.stamped):
-        _windowed_counts_job(
-            run, stage, [], "1 hour", "10 seconds", where=_not_uninstall(),
-            extra_columns=[F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior")],
-        )
+        named = ["window_start", "window_end", F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior"), "cnt"]
+        _windowed_counts_job(run, stage, "", "1 hour", "10 seconds", lambda c: c.select(*named), where=_not_uninstall())
     return run.read("output", "window_start timestamp, window_end timestamp, channel string, behavior string, cnt long")
 
 
@@ -205,10 +205,8 @@ def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_fi
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
                          prepare=_parse_and_quarantine(run))
     if path_exists(spark, stage.stamped):
-        windows = open_windows(stage.stream(), "10 minutes", "5 seconds", delay="60 seconds",
-                               lateness="60 seconds", columns=["url"])
-        run.sink(closed_window_counts(windows, ["url"]), "windows",
-                 batch_writer(run.table("output"), ranked(["url"], 5, "10 minutes")))
+        _windowed_counts_job(run, stage, "url string", "10 minutes", "5 seconds", _top(5, "url"),
+                             delay="60 seconds", lateness="60 seconds")
     return run.read("output", _RANKED_URLS)
 
 
@@ -307,66 +305,68 @@ def text_log_follow_job(spark: SparkSession, folder: str, root: str | None = Non
 
 # --- bitmap visitors ----------------------------------------------------------
 
-def _bloom_run(spark, base, root, max_files_per_trigger, name, seal=None):
-    run = LiveRun(spark, name, root, max_files_per_trigger, seal)
-    stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
-    if path_exists(spark, stage.stamped):
-        windows = open_windows(stage.stream(), "1 hour", where=_views(),
-                               columns=[visitor_offset("user_id").alias("offset")])
-        firsts = windows.dropDuplicates(["t", "offset"])
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            new = with_bounds(batch, "1 hour").groupBy("window_start", "window_end").agg(
-                F.count(F.lit(1)).alias("new")
-            )
-            upsert_window_counts(new, run.table("increments"), run.table("output"), run.table("revisions"), batch_id)
-
-        run.sink(firsts, "bitmap", write)
-    return run
+_HOUR = 3_600_000_000
+_VISITORS = "window_start timestamp, window_end timestamp, uv long"
 
 
-def upsert_window_counts(new: DataFrame, increments: str, table: str, revisions: str, batch_id: int) -> None:
-    """Add a micro-batch's new counts to a keyed table holding one row per window.
+def _bitmap_visitors(run: LiveRun, base: str) -> None:
+    """Keep each hour's set bits, its latest count, and every count on the way there.
 
-    The batch's increments are kept once per batch id; the touched windows are
-    then summed again from all increments and overwrite only their own
-    partitions of the keyed table, so replaying a batch changes nothing.
+    A bit is set by the first view that reaches it in arrival order. Bits are
+    stored by hour, so a micro-batch reads and replaces only the hours it touches.
     """
-    spark = new.sparkSession
-    write_once(new, f"{increments}/batch={batch_id}")
-    touched = spark.read.parquet(f"{increments}/batch={batch_id}").select("window_end").distinct()
-    if touched.isEmpty():
+    spark = run.spark
+    stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
+    if not path_exists(spark, stage.stamped):
         return
-    totals = (
-        spark.read.parquet(increments)
-        .filter(F.col("batch") <= batch_id)
-        .join(touched, "window_end", "left_semi")
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("new").alias("uv"))
-        .withColumn("hour", F.floor(F.unix_seconds("window_end") / 3600).cast("long"))
-    )
-    totals = totals.persist()
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(table))
-    write_once(totals.select("window_start", "window_end", "uv", F.lit(batch_id).cast("long").alias("revision")),
-               f"{revisions}/batch={batch_id}")
-    totals.unpersist()
+    bits = TimeLog(spark, run.table("bits"), "ts timestamp, offset long, seq long", _HOUR)
+    hour_end = F.timestamp_micros((F.col("part") + 1) * F.lit(_HOUR))
+    hour = [F.timestamp_micros(F.col("part") * F.lit(_HOUR)).alias("window_start"), hour_end.alias("window_end")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if PartTable(spark, run.table("hours"), _VISITORS).version >= batch_id:
+            return
+        hours = PartTable(spark, run.table("hours"), _VISITORS, before=batch_id)
+        start = F.date_trunc("hour", F.timestamp_micros("event_us"))
+        in_time = F.col("wm_us").isNull() | (micros(start) + F.lit(_HOUR) > F.col("wm_us"))
+        views = batch.filter(_views() & in_time).groupBy(start.alias("ts"), visitor_offset("user_id").alias("offset"))
+        views = views.agg(F.min("seq").alias("seq")).persist()
+        touched = [r[0] for r in views.select(F.floor(micros("ts") / F.lit(_HOUR))).distinct().collect()]
+        earlier = bits.read(touched).filter(F.col("batch") < batch_id)
+        bits.add(views.join(earlier, ["ts", "offset"], "left_anti"), batch_id)
+        views.unpersist()
+
+        new = bits.read(touched).filter(F.col("batch") == batch_id)
+        known = earlier.groupBy("part").agg(F.count(F.lit(1)).alias("_known"))  # one row per hour
+        ranked = prefix_aggregate(new, ["part"], ["seq", "offset"], {"_n": ("sum", F.lit(1))}, inclusive=True)
+        uv = (F.coalesce("_known", F.lit(0)) + F.col("_n")).cast("long")
+        write_once(ranked.join(known, "part", "left").select(*hour, uv.alias("uv"), F.col("seq").alias("revision")),
+                   f"{run.table('revisions')}/batch={batch_id}")
+        counts = bits.read(touched).filter(F.col("batch") <= batch_id).groupBy("part").agg(F.count(F.lit(1)).alias("uv"))
+        hours.put(counts.select(*hour, "uv", "part"), touched, str(batch_id))
+        hours.commit(batch_id)
+
+    run.sink(stage.stream().filter(~F.col("end_of_input")), "bitmap", write)
 
 
 def bloom_visitors_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
         seal: bool | None = None) -> DataFrame:
-    """Per-hour bitmap visitor count, revised every micro-batch, kept one row per hour."""
-    run = _bloom_run(spark, base, root, max_files_per_trigger, "bloom_visitors_job", seal)
-    return run.read("output", "window_start timestamp, window_end timestamp, uv long, hour long").select(
-        "window_start", "window_end", "uv"
-    )
+    """Per-hour bitmap visitor count in a keyed table of one row per hour, replaced as views arrive."""
+    run = LiveRun(spark, "bloom_visitors_job", root, max_files_per_trigger, seal)
+    _bitmap_visitors(run, base)
+    return PartTable(spark, run.table("hours"), _VISITORS).read().drop("part")
 
 
 def visitor_count_revisions(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
         seal: bool | None = None) -> DataFrame:
-    """Every revision of the per-hour bitmap visitor count: ``..., uv, revision``."""
-    run = _bloom_run(spark, base, root, max_files_per_trigger, "visitor_count_revisions", seal)
-    return run.read("revisions", "window_start timestamp, window_end timestamp, uv long, revision long")
+    """Every change of the per-hour bitmap visitor count: ``window_start, window_end, uv, revision``.
+
+    ``revision`` is the arrival number of the view that raised the count to
+    ``uv``, so the changes don't depend on how the log is cut into micro-batches.
+    """
+    run = LiveRun(spark, "visitor_count_revisions", root, max_files_per_trigger, seal)
+    _bitmap_visitors(run, base)
+    return run.read("revisions", _VISITORS + ", revision long")
 
 
 # Oracle SQL (DuckDB) for the final outputs. The watermark at a row is the
@@ -389,7 +389,6 @@ FROM w WHERE wm IS NULL OR e + {late_us} > wm
 """
 
 
-_HOUR = 3_600_000_000
 _UB_WINDOWS = arrival_windows_sql("user_behavior", "ts * 1000000", _HOUR, _HOUR, where="behavior = 'pv'",
                                    cols="user_id")
 

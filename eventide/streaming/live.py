@@ -1,8 +1,10 @@
 """Live stages over stamped rows: windowed counts, rankings, distinct counts.
 
 A row counts in a window only if ``window_end + lateness`` is later than the
-watermark stamped on it. Each row is expanded to the windows it may still
-enter and keyed by ``t = window_end - 1 µs``, the event time Spark's own
+watermark stamped on it. ``WindowCounts`` counts rows once, by slide and key,
+and spreads these counts to windows when the windows close.
+
+Other stages expand each row to the windows it may still enter, keyed by ``t = window_end - 1 µs``, the event time Spark's own
 watermark runs on. That watermark is held back by the window size plus the
 delay and lateness, so Spark never drops a row the stamped rule keeps; it
 only decides when a window has closed and can be emitted in append mode.
@@ -12,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventide.functions.time import duration_micros
-from eventide.operators.windows import top_n_per_window
+from eventide.functions.time import duration_micros, micros
 from eventide.plans.scans import floor_div
 from eventide.streaming.arrival import END_OF_INPUT_US, write_once
+from eventide.streaming.revised import TimeLog
 
 
 def open_windows(
@@ -57,9 +60,59 @@ def open_windows(
     )
 
 
-def closed_window_counts(windows: DataFrame, keys: Sequence[str], count_name: str = "cnt") -> DataFrame:
-    """Counts per (window, keys), emitted once each window has closed."""
-    return windows.groupBy("t", *keys).agg(F.count(F.lit(1)).alias(count_name))
+class WindowCounts:
+    """Counts per sliding window and key, each given out once, when its window has closed.
+
+    A row is counted under its slide and the first window it may still enter.
+    These counts are stored by stretch of event time; a micro-batch reads only
+    the stretches whose windows close with it. ``keys`` declares the key columns,
+    such as ``"item_id long"``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, size: str, slide: str | None = None, *,
+                 delay: str = "0 seconds", lateness: str = "0 seconds", where: Column | None = None):
+        self.keys = StructType.fromDDL(keys).names if keys else []
+        self.size_us = duration_micros(size)
+        self.slide_us = duration_micros(slide) if slide else self.size_us
+        if self.size_us % self.slide_us:
+            raise ValueError("live windows need a size that is a whole number of slides")
+        self.delay_us, self.late_us, self.where = duration_micros(delay), duration_micros(lateness), where
+        columns = ", ".join(filter(None, [keys, "ts timestamp, _first long, _n long"]))
+        self.log = TimeLog(spark, f"{path}/slides", columns, max(self.size_us, 3_600_000_000))
+        self.spark, self.marks = spark, f"{path}/marks"
+
+    def closed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``window_start, window_end``, the keys and ``cnt`` of windows that close with this micro-batch."""
+        slide = floor_div(F.col("event_us"), self.slide_us)
+        open_from = floor_div(F.col("wm_us") - F.lit(self.late_us), self.slide_us)
+        n = self.size_us // self.slide_us
+        counted = rows.filter(~F.col("end_of_input")) if self.where is None else rows.filter(~F.col("end_of_input") & self.where)
+        counted = counted.select(*self.keys, slide.alias("_s"), (F.greatest(slide, open_from) + 1).alias("_first"))
+        counted = counted.filter(F.col("_first") <= F.col("_s") + n).groupBy(*self.keys, "_s", "_first").agg(F.count(F.lit(1)).alias("_n"))
+        self.log.add(counted.withColumn("ts", F.timestamp_micros(F.col("_s") * F.lit(self.slide_us))), batch_id)
+
+        # Windows up to the watermark after this micro-batch are closed; those up to the one before it were given out.
+        write_once(rows.agg(F.max("event_us").alias("top_us")), f"{self.marks}/batch={batch_id}")
+        tops = self.spark.read.parquet(self.marks)
+        before, now = (
+            None if top is None else (top - self.delay_us - self.late_us) // self.slide_us
+            for top in tops.agg(F.max(F.when(F.col("batch") < batch_id, F.col("top_us"))),
+                                F.max(F.when(F.col("batch") <= batch_id, F.col("top_us")))).first()
+        )
+        parts = self.log.parts()
+        if before is not None:
+            parts = {p for p in parts if (p + 1) * self.log.unit_us + self.size_us > before * self.slide_us}
+        stored = self.log.read(parts).filter(F.col("batch") <= batch_id)
+        first = F.col("_first") if before is None else F.greatest("_first", F.lit(before + 1))
+        last = F.least(floor_div(micros("ts"), self.slide_us) + n, F.lit(now).cast("long"))
+        spread = stored.withColumn("_a", first).withColumn("_b", last).filter("_a <= _b")
+        spread = spread.groupBy(*self.keys, "_a", "_b").agg(F.sum("_n").alias("_n"))
+        ends = spread.select(*self.keys, "_n", F.explode(F.sequence("_a", "_b")).alias("_e"))
+        end_us = F.col("_e") * F.lit(self.slide_us)
+        return ends.groupBy("_e", *self.keys).agg(F.sum("_n").alias("cnt")).select(
+            F.timestamp_micros(end_us - F.lit(self.size_us)).alias("window_start"),
+            F.timestamp_micros(end_us).alias("window_end"), *self.keys, "cnt",
+        )
 
 
 def closed_distinct_counts(windows: DataFrame, of: str, count_name: str) -> DataFrame:
@@ -86,10 +139,3 @@ def batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]):
         write_once(shape(batch), f"{path}/batch={batch_id}")
 
     return write
-
-
-def ranked(keys: Sequence[str], n: int, size: str):
-    def shape(batch: DataFrame) -> DataFrame:
-        return top_n_per_window(with_bounds(batch, size), keys, n)
-
-    return shape

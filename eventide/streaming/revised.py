@@ -53,12 +53,12 @@ class TimeLog:
         return sorted(r[0] for r in rows.select(near).distinct().collect())
 
     def read(self, parts: Iterable[int]) -> DataFrame:
-        """The rows of ``parts``, with their ``part``; nothing else is read."""
+        """The rows of ``parts``, with their ``part`` and ``batch``; nothing else is read."""
         full = StructType([*self.schema.fields]).add("part", "long").add("batch", "long")
         paths = [f"{self.path}/part={p}" for p in sorted(set(parts) & self.parts())]
         if not paths:
-            return self.spark.createDataFrame([], full).drop("batch")
-        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop("batch")
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
 
     def parts(self) -> set[int]:
         """Parts that hold rows."""

@@ -106,6 +106,7 @@ def test_visitor_count_revisions_rise_to_the_final_hourly_count(spark, tmp_path)
     final = duckdb_result(jobs.BLOOM_VISITORS_JOB_SQL, base)
     assert revisions["revision"].nunique() > 1
     _revisions_grow_to_the_final_count(revisions, final, ["window_end"], "uv")
+    assert_same_rows(revisions, jobs.visitor_count_revisions(spark, base).toPandas())
     assert set(final["window_end"].astype("datetime64[us]")) == set(revisions["window_end"].astype("datetime64[us]"))
 
 
