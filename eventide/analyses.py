@@ -1,8 +1,8 @@
 """Ready-to-run batch analyses over a folder of log tables.
 
 Each function takes a session and the folder holding the tables
-(``user_behavior.parquet`` and so on) and returns the result as a lazy
-DataFrame; nothing is collected. The live forms of these analyses are in
+(``user_behavior.parquet`` and so on) and returns the result as a DataFrame.
+Some run small jobs first, to size the stretches that ordered scans work on. The live forms of these analyses are in
 :mod:`eventide.streaming.jobs`.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventide import tables as T
 from eventide.operators import logins, marketing, orders, payments, traffic
 from eventide.sources import access_log
-from eventide.session import ensure_utc
+from eventide.sources.ingest import store_parsed
+from eventide.session import ensure_utc, new_run_dir
 
 
 def _events(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -71,8 +72,10 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:
+    """Typed requests, stored below ``spark.checkpoint.dir`` beside a quarantine table of the lines that failed."""
     ensure_utc(spark)
-    return _requests(spark, base)
+    parsed = access_log.parse_access_log(T.read_raw(spark, base, T.ACCESS_LOG_LINES))
+    return store_parsed(parsed, access_log.REQUEST_COLUMNS, new_run_dir(spark, "access_log"))[0]
 
 
 def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -134,3 +134,22 @@ def test_route_outputs_writes_each_status_to_its_own_folder(spark, tmp_path):
     route_outputs(df, "status", str(tmp_path / "out"))
     paid = spark.read.parquet(str(tmp_path / "out" / "status=paid"))
     assert sorted(r.order_id for r in paid.collect()) == [1, 3]
+
+
+def test_every_line_is_stored_once_typed_or_in_quarantine(spark, tmp_path):
+    from eventide.sources import delimited
+    from eventide.sources.ingest import store_parsed
+
+    # Lines made up for the test, good and bad ones.
+    lines = [
+        (delimited.AD_CLICKS, ["1,2, north ,c,5", "1,2,north,c", "x,2,north,c,5", "1,2,north,,5", "", "1,2,north,c,5,6"], {0, 3}),
+        (delimited.LOGINS, ["7,ip,fail,9", "7,ip,fail,9.5", "7;ip;fail;9"], {0}),
+        (delimited.ORDERS, ["1,create,,5", "99999999999999999999,pay,t,5"], {0}),
+        (delimited.RECEIPTS, ["t,card,", "t,card,x"], set()),
+    ]
+    for k, (layout, rows, good) in enumerate(lines):
+        df = spark.createDataFrame(list(enumerate(rows)), "seq long, line string")
+        columns = [*(name for name, _ in layout), "seq"]
+        typed, bad = store_parsed(delimited.parse_delimited(df, layout), columns, str(tmp_path / str(k)))
+        assert typed.columns == columns and {r.seq for r in typed.collect()} == good
+        assert {r.seq: r.line for r in bad.collect()} == {i: rows[i] for i in range(len(rows)) if i not in good}
