@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.bitmap import DEFAULT_BITS, DEFAULT_SEED, visitor_offset
 from eventide.functions.time import duration_micros
 from eventide.operators.windows import ranking_report, top_n_per_window, tumbling_start, window_count
-from eventide.plans.scans import prefix_aggregate
+from eventide.plans.scans import bucket_of, prefix_aggregate
 
 
 def keep_behavior(df: DataFrame, behavior: str = "pv") -> DataFrame:
@@ -137,7 +137,9 @@ def running_unique_visitors(
     )
     arrivals = views.select("_start", "seq").distinct()
     marked = arrivals.join(firsts, ["_start", "seq"], "left").fillna(0, ["_new"])
-    scanned = prefix_aggregate(marked, ["_start"], ["seq"], {"uv": ("sum", F.col("_new"))}, inclusive=True)
+    # Buckets are sized on the source's own column, not on the joined rows.
+    scanned = prefix_aggregate(marked, ["_start"], ["seq"], {"uv": ("sum", F.col("_new"))}, inclusive=True,
+                               bucket=bucket_of(df, "seq"))
     return scanned.select(*_bounds(size), "seq", F.col("uv").cast("long").alias("uv"))
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Rows a single bucket is planned to hold; a task scans about this many.
 ROWS_PER_BUCKET = 1 << 20
+# Quantiles that bound the buckets.
+STRIPS = 32
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -39,18 +41,34 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
 def bucket_of(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """A bucket number that rises with ``column`` and holds about ``rows_per_bucket`` rows.
 
-    Runs one small aggregate job (min, max, count of the column) to size the
-    buckets. Timestamps are bucketed by their microseconds since the epoch.
+    Runs a small aggregate job over the column (its count and, if there is more
+    than one bucket, its approximate quantiles), so pass the result on where
+    several scans share an order. The quantiles cut the column into strips of
+    equal row numbers, and each strip is cut into buckets of equal width: a few
+    stray values far away don't stretch the buckets of the others. Timestamps
+    are bucketed by their microseconds since the epoch. Nulls are in bucket 0.
     """
     kind = df.schema[column].dataType.typeName()
     value = F.unix_micros(F.col(column)) if kind.startswith("timestamp") else F.col(column).cast("long")
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    n = df.agg(F.count(value)).first()[0]
+    buckets = math.ceil(n / rows_per_bucket)
+    if buckets <= 1:
         return F.lit(0).cast("long")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return floor_div(value - F.lit(lo), width)
+    shares = [i / STRIPS for i in range(STRIPS + 1)]
+    bounds = sorted(set(df.agg(F.percentile_approx(value, shares, 10 * STRIPS)).first()[0]))
+    per_strip = math.ceil(buckets / STRIPS)
+
+    def place(first: int, last: int) -> Column:
+        """Bucket of a value in the strips from ``first`` to before ``last``, found by halving."""
+        if last - first > 1:
+            middle = (first + last) // 2
+            return F.when(value < F.lit(bounds[middle]), place(first, middle)).otherwise(place(middle, last))
+        low, high = bounds[first], bounds[min(last, len(bounds) - 1)]
+        width = max(1, math.ceil((high - low) / per_strip))
+        inside = F.least(F.greatest(floor_div(value - F.lit(low), width), F.lit(0)), F.lit(per_strip - 1))
+        return F.lit(first * per_strip) + inside
+
+    return F.coalesce(place(0, max(1, len(bounds) - 1)), F.lit(0)).cast("long")
 
 
 def prefix_aggregate(
