@@ -28,13 +28,14 @@ def components(ids, links):
     return {i: find(i) for i in ids}
 
 
-def test_components_of_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("links_per_task", [1 << 20, 40])
+def test_components_of_chains_stars_and_rings(spark, links_per_task):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(0, 60)] + [(1000, i) for i in range(100, 140)] + [(rng.randint(200, 400), rng.randint(200, 400)) for _ in range(150)]
     links += [(7, 7), (300, 300), (500, 499)]
     rng.shuffle(links)
     graph = spark.createDataFrame([*links, (None, 3)], "a long, b long")
-    got = {r["id"]: r["component"] for r in connected_components(graph).collect()}
+    got = {r["id"]: r["component"] for r in connected_components(graph, links_per_task).collect()}
     links = [(a, b) for a, b in links if a != b]
     want = components({i for link in links for i in link}, links)
     assert got == want
