@@ -19,6 +19,10 @@ from eventide.functions.time import duration_micros, micros
 from eventide.plans.scans import floor_div
 
 
+# Length of the stretches of time that sliding windows are dealt out by, in windows.
+STRETCH_SIZES = 16
+
+
 def window_bounds(end_micros: Column, size_us: int) -> list[Column]:
     end = F.timestamp_micros(end_micros)
     return [F.timestamp_micros(end_micros - F.lit(size_us)).alias("window_start"), end.alias("window_end")]
@@ -63,15 +67,25 @@ def window_count(
         .groupBy(*keys, "_pane")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    group = [*keys, "_end"]
     if per_window == 1:
         ends = panes.select(*keys, (F.col("_pane") + 1).alias("_end"), "_n")
     else:
-        ends = panes.select(
-            *keys,
-            F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + F.lit(per_window))).alias("_end"),
+        # Windows are dealt out by key and stretch of time before the expansion, so expanded
+        # rows are summed where they are made, and a key with many rows is still split.
+        stretch = STRETCH_SIZES * per_window
+        first, last = F.col("_pane") + 1, F.col("_pane") + F.lit(per_window)
+        dealt = panes.select("*", F.explode(F.sequence(floor_div(first, stretch), floor_div(last, stretch))).alias("_stretch"))
+        # A given number of partitions, as the few bytes before the expansion would else be put into one.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        start = F.col("_stretch") * F.lit(stretch)
+        ends = dealt.repartition(n, *keys, "_stretch").select(
+            *keys, "_stretch",
+            F.explode(F.sequence(F.greatest(first, start), F.least(last, start + F.lit(stretch - 1)))).alias("_end"),
             "_n",
         )
-    counted = ends.groupBy(*keys, "_end").agg(F.sum("_n").alias(count_name))
+        group.append("_stretch")
+    counted = ends.groupBy(*group).agg(F.sum("_n").alias(count_name))
     return counted.select(
         *window_bounds(F.col("_end") * F.lit(slide_us), size_us), *keys, count_name
     )
