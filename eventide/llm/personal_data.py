@@ -22,13 +22,13 @@ from eventide.llm.storage import staged
 KINDS = ["email", "ip", "card", "phone"]
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Wider patterns; their spans count only if the classifier accepts them.
 WIDER = {
-    "email": r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])",
 }
 # Words that name the data that follows.
@@ -38,6 +38,11 @@ NAMES = {
     "card": r"(?i)\b(card|visa|mastercard|credit|payment|paid)\b",
     "phone": r"(?i)\b(phone|tel|telephone|call|mobile|fax|whatsapp)\b",
 }
+# Words that name other numbers and codes.
+OTHER_NAMES = (
+    r"(?i)\b(order|invoice|receipt|isbn|issn|version|release|build|serial|article|item|part|model|page|section|"
+    r"chapter|figure|table|price|total|score|date)\b"
+)
 CONTEXT = 40
 ROUNDS = 30
 
@@ -112,7 +117,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     form = F.when(F.col("kind") == "email", F.col("span").rlike(r"\.[A-Za-z]{2,6}$")).otherwise(~F.col("span").rlike(r"(\d)\1{5}"))
     return spans.withColumns({
         "v_form": form.cast("int"),
-        "v_name": F.when(named, 1),
+        # The gazetteer votes against a span if the words before it name something else.
+        "v_name": F.when(named, 1).when(F.col("left").rlike(OTHER_NAMES), 0),
         "v_context": F.when(F.col("left").rlike(r"[0-9A-Za-z#=/_-]$"), 0).when(F.col("left").rlike(r"(^|[\s(:,;<])$"), 1),
         "v_pattern": F.col("base").cast("int"),
     })

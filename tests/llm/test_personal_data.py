@@ -50,3 +50,12 @@ def test_estimates_find_the_reliable_labelers():
     assert 0.6 < prior < 0.8
     assert all(hit > false for hit, false in (rates[0], rates[2], rates[3]))
     assert P.posterior(prior, rates, (1, 1, 1, 1)) > 0.95 > 0.05 > P.posterior(prior, rates, (0, None, 0, 0))
+
+
+def test_long_runs_take_linear_time_and_other_names_vote_against(spark):
+    rows = [(1, "8" * 300_000 + " [at] x"), (2, "a" * 300_000 + " (at) "), (3, "9." * 4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: len(r["base_spans"]) for r in P.per_document(docs).collect()} == {1: 0, 2: 0, 3: 1_000}
+    named = spark.createDataFrame([(1, "phone 555-555-0100"), (2, "invoice 555-555-0100"), (3, "so 555-555-0100")], "doc_id long, text string")
+    votes = {r["doc_id"]: r["v_name"] for r in P.candidates(named).where("kind = 'phone'").collect()}
+    assert votes == {1: 1, 2: 0, 3: None}
