@@ -22,7 +22,7 @@ from eventide import tables as T
 from eventide.functions.bitmap import visitor_offset
 from eventide.functions.time import duration_micros, micros
 from eventide.operators.windows import top_n_per_window
-from eventide.plans.scans import prefix_aggregate
+from eventide.plans.scans import floor_div, prefix_aggregate
 from eventide.session import ensure_utc, new_run_dir
 from eventide.streaming.arrival import ArrivalStage, path_exists, stream_path, write_once
 from eventide.streaming.live import (
@@ -594,29 +594,41 @@ SELECT order_id, CASE WHEN nxt IS NOT NULL AND nxt - ts < 900 THEN 'paid' ELSE '
 """
 
 
+ORDERS_PER_PART = 1 << 20
+_ORDER_STATUS = "order_id long, create_ts timestamp, pay_ts timestamp, status string"
+
+
 def _latest_orders(run: LiveRun, base: str) -> DataFrame:
-    """Each order's status after the newest micro-batch that touched it.
+    """Each order's status after the newest micro-batch that touched it, from a keyed table.
 
     The earliest create and pay of an order are kept as two minima in the state,
-    without a watermark, so a row counts however late it comes.
+    without a watermark, so a row counts however late it comes. The table is cut
+    by order number: orders of one time have close numbers, so a micro-batch
+    replaces few parts of it.
     """
     from eventide.operators.orders import order_payment_status
 
+    spark = run.spark
     rows = T.with_event_time(run.source(T.table_path(base, T.ORDER_LOG)))
 
+    def table(before: int | None = None) -> PartTable:
+        return PartTable(spark, run.table("orders"), _ORDER_STATUS, before=before)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{run.table('output')}/batch={batch_id}"
-        if not path_exists(run.spark, f"{target}/_SUCCESS"):
-            batch.withColumn("version", F.lit(batch_id).cast("long")) \
-                .write.mode("overwrite").partitionBy("status").parquet(target)
+        if table().version >= batch_id:
+            return
+        latest, part = table(before=batch_id), F.coalesce(floor_div(F.col("order_id"), ORDERS_PER_PART), F.lit(-1))
+        changes = batch.withColumn("part", part).persist()
+        changes.drop("part").write.mode("overwrite").partitionBy("status").parquet(f"{run.table('output')}/batch={batch_id}")
+        touched = [r[0] for r in changes.select("part").distinct().collect()]
+        kept, changed = latest.read(touched), changes.select(F.col("order_id").alias("_id"))
+        kept = kept.join(changed, F.col("order_id").eqNullSafe(F.col("_id")), "left_anti")
+        latest.put(kept.unionByName(changes), touched, str(batch_id))
+        latest.commit(batch_id)
+        changes.unpersist()
 
     run.sink(order_payment_status(rows), "status", write, mode="update")
-    changes = run.read("output", "order_id long, create_ts timestamp, pay_ts timestamp, status string, version long")
-    # the latest row per order, combined before the shuffle
-    latest = changes.groupBy("order_id").agg(
-        F.max_by(F.struct("create_ts", "pay_ts", "status"), "version").alias("_last")
-    )
-    return latest.select("order_id", "_last.*")
+    return table().read().drop("part")
 
 
 def order_status_job(spark: SparkSession, base: str, root: str | None = None,
@@ -624,8 +636,8 @@ def order_status_job(spark: SparkSession, base: str, root: str | None = None,
     """Four-way payment status per order; ``paid`` to the main output, the rest to side outputs.
 
     An order is ``unpaid`` from its create until a pay arrives. Every reported row
-    is kept under ``output/status=<status>``; the returned keyed table holds the
-    latest row per order.
+    is kept under ``output/batch=<n>/status=<status>``; the returned keyed table holds
+    the latest row per order.
     """
     return _latest_orders(LiveRun(spark, "order_status_job", root, max_files_per_trigger), base)
 
