@@ -1,7 +1,5 @@
 """Live jobs: final outputs against oracle SQL, and restarts mid-stream."""
 
-import os
-
 import pytest
 
 from eventide.operators import logins, payments
