@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import connected_components
+from eventide.llm.components import connected_components, roots
 from eventide.llm.storage import staged
 from eventide.llm.text_arrays import Texts, before, combine, mix, owner, span_hashes, text_blocks, word_runs
 
@@ -110,47 +110,83 @@ def char_shingles(n: int) -> Shingler:
     return shingle
 
 
-def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True, bands: tuple[int, int] = BANDS) -> DataFrame:
-    """id, n_shingles, set_id (null for an empty set) and band keys of every text."""
-    n_bands, n_rows = bands
+def shingled(docs: DataFrame, shingler: Shingler, lower: bool = True) -> DataFrame:
+    """id, n_shingles and set_id (null for an empty set) of every text."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in text_blocks(batch.column(1), lower):
                 hashes, bounds = _distinct(*shingler(texts))
                 sizes = np.diff(bounds)
-                full = np.flatnonzero(sizes)
-                keys = np.zeros((0, n_bands), np.uint64)
-                totals = np.zeros((0, 2), np.uint64)
-                if len(full):
-                    starts = bounds[:-1][full]
-                    ends = np.append(starts, len(hashes))
+                full = sizes > 0
+                starts = bounds[:-1][full]
+                sets = np.full(len(sizes), None, object)
+                if len(starts):
                     totals = np.stack([np.add.reduceat(mix(hashes), starts), np.bitwise_xor.reduceat(hashes, starts)], 1)
-                    values = _signatures(hashes, ends, n_bands * n_rows, 1).astype(np.uint64).reshape(n_bands, n_rows, -1)
-                    keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64)[:, None], values[:, 0].shape)
-                    for k in range(n_rows):
-                        keys = combine(keys, values[:, k])
-                    keys = keys.T
-                empty = sizes == 0
-                row = np.cumsum(~empty) - 1
-                at = [None if e else r for e, r in zip(empty, row)]
-                sets = [None if r is None else totals[r].tobytes() for r in at]
-                kept = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(~empty * n_bands)), pa.int32()), pa.array(np.ascontiguousarray(keys).view(np.int64).ravel())
-                )
+                    sets[full] = [t.tobytes() for t in totals]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), kept],
-                    ["id", "n_shingles", "set_id", "bands"],
+                    [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())], ["id", "n_shingles", "set_id"]
                 )
 
-    return docs.select("id", "text").mapInArrow(sign, "id long, n_shingles long, set_id binary, bands array<long>")
+    return docs.select("id", "text").mapInArrow(describe, "id long, n_shingles long, set_id binary")
+
+
+def band_keys(docs: DataFrame, shingler: Shingler, lower: bool, bands: tuple[int, int]) -> DataFrame:
+    """key and id of every band of every text that has shingles.
+
+    Of texts that share a band in one block of texts the first stands for all. The
+    others get keys of their own and name it as ``first``, so that a bucket of very
+    many texts sends few rows to its task.
+    """
+    n_bands, n_rows = bands
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, texts in text_blocks(batch.column(1), lower):
+                hashes, bounds = _distinct(*shingler(texts))
+                full = np.flatnonzero(np.diff(bounds))
+                if not len(full):
+                    continue
+                values = _signatures(hashes, np.append(bounds[:-1][full], len(hashes)), n_bands * n_rows, 1)
+                values = values.astype(np.uint64).reshape(n_bands, n_rows, -1)
+                keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64)[:, None], values[:, 0].shape)
+                for k in range(n_rows):
+                    keys = combine(keys, values[:, k])
+                keys, ids = keys.ravel(), np.tile(batch.column(0).to_numpy()[a:b][full], n_bands)
+                order = np.argsort(keys, kind="stable")
+                keys, ids = keys[order], ids[order]
+                new = np.append(True, keys[1:] != keys[:-1])
+                first = ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                keys = np.where(new, keys, mix(keys + np.arange(len(keys), dtype=np.uint64) + ids.view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(first, mask=new)], ["key", "id", "first"])
+
+    return docs.select("id", "text").mapInArrow(sign, "key long, id long, first long")
+
+
+def neighbourhoods(keys: DataFrame) -> DataFrame:
+    """id and component of the texts that share a bucket with another one, over any number of steps.
+
+    Each band key is shuffled once and never written: sorted by key, neighbours of one bucket are linked as they pass by.
+    """
 
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            key, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            same = np.flatnonzero(key[1:] == key[:-1])
+            named = np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False))
+            first = batch.column(2).fill_null(0).to_numpy()
+            left, right = [ids[same + 1], ids[named]], [ids[same], first[named]]
+            if last is not None and last[0] == key[0]:
+                left.append(ids[:1])
+                right.append(np.array([last[1]]))
+            last = key[-1], ids[-1]
+            a, b = roots(np.concatenate(left), np.concatenate(right))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """id and component of the texts that share a bucket with another one, over any number of steps."""
-    keys = sets.select("id", F.explode("bands").alias("key"))
-    shared = staged(keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
-    return connected_components(keys.join(shared, "key").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    return connected_components(keys.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long"))
 
 
 # --- search within a neighbourhood --------------------------------------------
@@ -265,7 +301,7 @@ def search(groups: DataFrame, shingler: Shingler, lower: bool, percent: int, mis
 
 def links(texts: DataFrame, near: DataFrame, shingler: Shingler, lower: bool = True, percent: int = 80, miss: float = 1e-6, chunk: int = CHUNK) -> DataFrame:
     """Links (a, b) that connect all similar ``texts`` (id, text) of each neighbourhood ``near``."""
-    sizes = near.groupBy("component").agg(F.count("*").alias("n"))
+    sizes = near.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
     near = staged(near.join(sizes, "component"), "neighbourhoods")
     texts = staged(texts.join(near, "id").select("component", "n", "id", "text"), "neighbour-texts")
     n_chunks = F.ceil(F.col("n") / chunk)
@@ -316,9 +352,9 @@ def near_duplicates(docs: DataFrame, shingler: Shingler | None = None, lower: bo
     """
     shingler = shingler or word_shingles(5)
     docs = docs.where("id is not null")
-    signed = staged(shingled(docs, shingler, lower, bands), "signatures")
-    sets = staged(signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-sets")
-    near = neighbourhoods(sets)
+    signed = staged(shingled(docs, shingler, lower), "shingle-sets")
+    sets = staged(signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id")), "distinct-sets")
+    near = neighbourhoods(band_keys(docs, shingler, lower, bands)).join(sets.select("id"), "id", "left_semi")
     found = links(docs, near, shingler, lower, percent, miss, chunk)
     joined = staged(connected_components(found), "components").withColumnRenamed("id", "first")
     members = sets.select("set_id", F.col("id").alias("first"))
