@@ -1,12 +1,15 @@
 """Decide on URLs by host rules, and by character language models where no rule fits.
 
 URLs that rules accept train one variable-order Markov model, those they reject
-another. A URL's score is the mean log-likelihood ratio of its characters. The
-cutoff is calibrated on rule-decided URLs that the models have not seen.
+another. The models never see the parts of a URL that rules look at, or they would
+only learn the rules again, and count what a host repeats on all its pages once. A
+URL's score is the mean log-likelihood ratio of its characters. The cutoff is
+calibrated on accepted URLs, scored by models that have not seen their hosts.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,7 @@ from eventide.llm.storage import staged
 ORDER = 5
 PRIOR = 4.0
 SIGNS = 128
+FOLDS = 8
 START, END = "\x02", "\x03"
 
 Rule = tuple[str, str]  # verdict and host/path, such as ("block", "example.com/de/")
@@ -43,6 +47,21 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     return pages.withColumns({"rule": rule, "decided": decided})
 
 
+def without_rule_parts(rules: list[Rule]) -> Column:
+    """Host and path without what rules may decide by.
+
+    That is the host's last name, with names before it that rules mention, and as
+    many of the path's first folders as the deepest rule has.
+    """
+    parts = [text.partition("/") for _, text in rules]
+    names = "|".join(sorted({re.escape(name) for host, _, _ in parts for name in host.split(".")}))
+    depth = max((path.count("/") for _, _, path in parts), default=0)
+    return F.concat(
+        F.regexp_replace("host", rf"(?:(?:^|\.)(?:{names}))*(?:^|\.)[^.]*$", ""),
+        F.regexp_replace("path", rf"^(?:/[^/]*(?=/)){{0,{depth}}}", ""),
+    )
+
+
 def _grams(texts: DataFrame, *columns: str) -> DataFrame:
     """Each place's character with the four before it."""
     padded = F.concat(F.lit(START * ORDER), "text", F.lit(END))
@@ -50,30 +69,31 @@ def _grams(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.select(*columns, F.explode(F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"))
 
 
-def gram_scores(texts: DataFrame, trained: DataFrame) -> DataFrame:
-    """gram and score: log-likelihood ratio of its last character, accepted over rejected.
+def gram_scores(texts: DataFrame) -> DataFrame:
+    """fold, gram and score: log-likelihood ratio of its last character, accepted over rejected.
 
-    ``trained`` has text and decided. Each order's estimate leans on the next
-    shorter context, the more the rarer the context is.
+    ``texts`` has text, host, fold and decided. The models of a fold are trained on
+    the decided texts of all others. Each order's estimate leans on the next shorter
+    context, the more the rarer the context is.
     """
     of = lambda verdict: F.count(F.when(F.col("decided") == verdict, 1)).alias(verdict)
-    seen = staged(_grams(trained, "decided").groupBy("gram").agg(of("allow"), of("block")), "url-grams")
+    trained = texts.where("decided is not null")
+    seen = staged(_grams(trained, "decided", "fold", "host").distinct().groupBy("gram", "fold").agg(of("allow"), of("block")), "url-grams")
     tails = F.transform(F.sequence(F.lit(0), F.lit(ORDER)), lambda k: F.substring(F.col("gram"), F.lit(ORDER + 1) - k, k))
-    counts = staged(
-        seen.select(F.explode(tails).alias("part"), "allow", "block").groupBy("part").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")),
-        "url-gram-parts",
-    )
+    others = lambda verdict: F.array(*[F.sum(F.when(F.col("fold") != f, F.col(verdict)).otherwise(0)) for f in range(FOLDS + 1)]).alias(verdict)
+    counts = seen.select(F.explode(tails).alias("part"), "fold", "allow", "block").groupBy("part").agg(others("allow"), others("block"))
+    counts = staged(counts, "url-gram-parts")
     # For each length: the gram's tail, and the same without its last character.
     parts = F.array(*[F.substring("gram", ORDER + 1 - k, k - c) for k in range(1, ORDER + 1) for c in (0, 1)])
-    wanted = _grams(texts).distinct().select("gram", F.posexplode(parts).alias("k", "part")).join(counts, "part", "left")
-    count = lambda verdict, k: F.coalesce(F.max(F.when(F.col("k") == k, F.col(verdict))), F.lit(0))
+    wanted = _grams(texts, "fold").distinct().select("fold", "gram", F.posexplode(parts).alias("k", "part")).join(counts, "part", "left")
+    count = lambda verdict, k: F.coalesce(F.max(F.when(F.col("k") == k, F.get(verdict, "fold"))), F.lit(0))
     logs = {
         verdict: F.log(reduce(
             lambda p, k: (count(verdict, 2 * k) + PRIOR * p) / (count(verdict, 2 * k + 1) + PRIOR), range(ORDER), F.lit(1 / SIGNS)
         ))
         for verdict in ("allow", "block")
     }
-    return wanted.groupBy("gram").agg((logs["allow"] - logs["block"]).alias("score"))
+    return wanted.groupBy("fold", "gram").agg((logs["allow"] - logs["block"]).alias("score"))
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule], max_blocked: float = 0.01) -> DataFrame:
@@ -81,25 +101,27 @@ def judged_urls(pages: DataFrame, rules: list[Rule], max_blocked: float = 0.01)
 
     The score is null where a rule decides. Without a rule a URL is blocked if it looks
     more like rejected URLs (a score below 0) and its score is below that of all but
-    ``max_blocked`` of the accepted URLs held out. If
-    rules reject none, or accept too few to find that cutoff, all such URLs are
-    allowed; so are URLs without a host and null ones.
+    ``max_blocked`` of the accepted URLs; with few of these, below that of all.
+    If rules reject or accept none, all such URLs are allowed; so are null ones and
+    those of which nothing is left without the parts that rules look at.
     """
     host, path = host_and_path(F.col("url"))
     parsed = with_rule(pages.select("page_id", host.alias("host"), path.alias("path")), rules)
-    parsed = parsed.withColumn("text", F.concat("host", "path"))
-    # Each distinct URL counts once. Its number stands for it where its places are scored one by one.
-    texts = parsed.where("text != ''").select("text", "decided").distinct()
+    parsed = parsed.withColumn("text", without_rule_parts(rules))
+    # Each distinct text counts once. Its number stands for it where its places are scored one by one.
+    # Decided hosts are dealt to folds; all others are in one of their own, whose models see all decided hosts.
+    fold = F.when(F.col("decided").isNull(), FOLDS).otherwise(F.pmod(F.xxhash64("host"), F.lit(FOLDS))).cast("int")
+    texts = parsed.where("text != ''").withColumn("fold", fold).select("text", "host", "fold", "decided").distinct()
     texts = staged(texts.withColumn("id", F.monotonically_increasing_id()), "url-texts")
-    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    scores = staged(gram_scores(texts, texts.where(F.col("decided").isNotNull() & ~held_out)), "url-gram-scores")
-    distinct = texts.where(F.col("decided").isNull() | held_out)
-    means = _grams(distinct, "id").join(scores, "gram").groupBy("id").agg(F.avg("score").alias("score"))
-    scored = staged(distinct.join(means, "id").select("text", "decided", "score"), "url-scores")
+    scores = staged(gram_scores(texts), "url-gram-scores")
+    judgeable = texts.where("decided is null or decided = 'allow'")
+    means = _grams(judgeable, "id", "fold").join(scores, ["fold", "gram"]).groupBy("id").agg(F.avg("score").alias("score"))
+    scored = staged(judgeable.join(means, "id").select("text", "host", "decided", "score"), "url-scores")
     rejects = bool(texts.where("decided = 'block'").limit(1).count())
-    cutoff, n = scored.where("decided = 'allow'").agg(F.percentile_approx("score", max_blocked, 10000), F.count("*")).first()
-    open_ = scored.where("decided is null").select(F.col("text").alias("__text"), "score")
-    judged = parsed.join(open_, F.col("decided").isNull() & (F.col("text") == F.col("__text")), "left")
-    low = F.col("score") < min(cutoff, 0.0) if rejects and n * max_blocked >= 1 else F.lit(False)
+    cutoff = scored.where("decided = 'allow'").agg(F.percentile_approx("score", max_blocked, 10000)).first()[0]
+    open_ = scored.where("decided is null").select(F.col("text").alias("__text"), F.col("host").alias("__host"), "score")
+    same = F.col("decided").isNull() & (F.col("text") == F.col("__text")) & (F.col("host") == F.col("__host"))
+    judged = parsed.join(open_, same, "left")
+    low = F.col("score") < min(cutoff, 0.0) if rejects and cutoff is not None else F.lit(False)
     verdict = F.coalesce("decided", F.when(low, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", "score", verdict.alias("verdict"))

@@ -39,3 +39,14 @@ def test_numbered_pages_of_few_hosts_suffice(spark):
     found = [r for r in U.judged_urls(pages, RULES).collect() if r["rule"] is None]
     right = [(r["verdict"] == "block") == (r["host"] == "casino-win.info") for r in found]
     assert len(right) == 1200 and sum(right) > 0.95 * len(right)
+
+
+def test_a_hosts_other_pages_are_judged_by_its_name(spark):
+    """Made-up hosts: a rule rejects the German pages of all of them; only some names look unlike those of accepted hosts."""
+    towns = [a + b for a in ("ash", "oak", "elm", "bir", "haz") for b in ("ford", "ham", "ton", "wick", "bury", "ley")]
+    good = [f"http://{t}.org/fr/{i}" for t in towns for i in range(8)] + [f"http://{t}.example.com/{lang}/{i}" for t in towns[::3] for lang in ("de", "en") for i in range(8)]
+    bad = [f"http://{t}.example.com/{lang}/{i}" for t in ("casino-win", "casino-luck", "zip-casino-win") for lang in ("de", "en") for i in range(8)]
+    pages = spark.createDataFrame(list(enumerate(good + bad)), "page_id long, url string")
+    found = [r for r in U.judged_urls(pages, RULES).collect() if r["rule"] is None]
+    right = [(r["verdict"] == "block") == ("casino" in r["host"]) for r in found]
+    assert len(right) == 104 and sum(right) > 0.9 * len(right)
