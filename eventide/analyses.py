@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables as T
-from eventide.operators import logins, marketing, orders, payments, traffic
+from eventide.operators import logins, marketing, orders, payments, shop, traffic
 from eventide.sources import access_log
 from eventide.sources.ingest import store_parsed
+from eventide.sources.sinks import write_results
 from eventide.session import ensure_utc, new_run_dir
 
 
@@ -181,3 +182,31 @@ def unmatched_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 def order_settlement(spark: SparkSession, base: str) -> DataFrame:
     return payments.order_settlement(*_order_and_receipts(spark, base))
+
+
+# --- daily reports, each written to a table below spark.checkpoint.dir -----------
+
+def _written(report: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(report.sparkSession, name)
+    write_results(report, path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
+def shopper_visits(spark: SparkSession, base: str) -> DataFrame:
+    return _written(shop.shopper_visits(_events(spark, base, T.USER_BEHAVIOR)), "shopper_visits")
+
+
+def item_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return _written(shop.item_conversion(_events(spark, base, T.USER_BEHAVIOR)), "item_conversion")
+
+
+def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
+    return _written(shop.repeat_buyers(_events(spark, base, T.USER_BEHAVIOR)), "repeat_buyers")
+
+
+def promotion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return _written(shop.promotion_funnel(_events(spark, base, T.APP_MARKETING)), "promotion_funnel")
+
+
+def double_payments(spark: SparkSession, base: str) -> DataFrame:
+    return _written(shop.double_payments(*_order_and_receipts(spark, base)), "double_payments")
