@@ -7,12 +7,12 @@ other behaviours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.bitmap import DEFAULT_BITS, DEFAULT_SEED, visitor_offset
 from eventide.functions.time import duration_micros
-from eventide.operators.windows import ranking_report, top_n_per_window, tumbling_start, window_count
+from eventide.operators.windows import ranking_report, top_n_windows, tumbling_start, window_count
 from eventide.plans.scans import bucket_of, prefix_aggregate
 
 
@@ -28,7 +28,7 @@ def item_view_counts(df: DataFrame, size: str = "1 hour", slide: str = "5 minute
 
 def hot_items(df: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Top ``n`` viewed items per window: ``window_end, rank, item_id, cnt``."""
-    return top_n_per_window(item_view_counts(df, size, slide), ["item_id"], n)
+    return top_n_windows(keep_behavior(df), ["item_id"], n, size, slide)
 
 
 def hot_items_report(df: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
@@ -38,25 +38,12 @@ def hot_items_report(df: DataFrame, n: int = 3, size: str = "1 hour", slide: str
 
 def url_view_counts(requests: DataFrame, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
     """Requests per URL in sliding windows, every method alike: ``..., url, cnt``."""
-    return window_count(requests, ["url"], size, slide, compact_text=True)
+    return window_count(requests, ["url"], size, slide)
 
 
 def hot_urls(requests: DataFrame, n: int = 5, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
-    """Top ``n`` requested URLs per window, ties by the smaller URL.
-
-    Counting runs on two 64-bit hashes of the URL. Per window only the URLs
-    whose count ranks within ``n`` (ties included) get their text back from a
-    dictionary of distinct URLs, and the final ranking breaks ties on the text.
-    """
-    codes = requests.select(
-        F.xxhash64("url").alias("_ha"), F.xxhash64(F.lit("~"), F.col("url")).alias("_hb"), "url", "ts"
-    )
-    dictionary = codes.select("_ha", "_hb", "url").distinct()
-    counts = window_count(codes.select("_ha", "_hb", "ts"), ["_ha", "_hb"], size, slide)
-    by_count = Window.partitionBy("window_end").orderBy(F.col("cnt").desc())
-    candidates = counts.withColumn("_r", F.rank().over(by_count)).filter(F.col("_r") <= n)
-    named = candidates.join(dictionary, ["_ha", "_hb"], "inner").select("window_end", "url", "cnt")
-    return top_n_per_window(named, ["url"], n)
+    """Top ``n`` requested URLs per window, ties by the smaller URL."""
+    return top_n_windows(requests, ["url"], n, size, slide)
 
 
 def hot_urls_report(requests: DataFrame, n: int = 5, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:

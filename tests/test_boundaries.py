@@ -153,3 +153,19 @@ def test_every_line_is_stored_once_typed_or_in_quarantine(spark, tmp_path):
         typed, bad = store_parsed(delimited.parse_delimited(df, layout), columns, str(tmp_path / str(k)))
         assert typed.columns == columns and {r.seq for r in typed.collect()} == good
         assert {r.seq: r.line for r in bad.collect()} == {i: rows[i] for i in range(len(rows)) if i not in good}
+
+
+def test_counts_that_stay_the_same_are_one_span_and_rankings_use_them(spark):
+    from eventide.operators import windows as W
+
+    one = spark.createDataFrame([("a", 1, 120, 1)], "k string, _first long, _last long, _n long")
+    assert [tuple(r) for r in W.count_spans(one, ["k"], 120).collect()] == [("a", 1, 120, 1)]
+    rows = [(f"k{i * i % 23}", i * 7919 % 4000 - 500) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t long").select("k", F.timestamp_seconds("t").alias("ts"))
+    expected = {}
+    for k, t in rows:
+        for end in range(t // 5 + 1, t // 5 + 121):
+            expected.setdefault(end * 5, {}).setdefault(k, []).append(t)
+    expected = {(e, i + 1, k, len(n)) for e, c in expected.items() for i, (k, n) in enumerate(sorted(c.items(), key=lambda x: (-len(x[1]), x[0]))[:5])}
+    found = W.top_n_windows(df, ["k"], 5, "10 minutes", "5 seconds").select(F.unix_seconds("window_end"), "rank", "k", "cnt")
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
