@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 from eventide import tables as T
 from eventide.functions.bitmap import visitor_offset
 from eventide.functions.time import duration_micros, micros
-from eventide.operators.windows import top_n_per_window
 from eventide.plans.scans import floor_div, prefix_aggregate
 from eventide.session import ensure_utc, new_run_dir
 from eventide.streaming.arrival import ArrivalStage, path_exists, stream_path, write_once
@@ -100,22 +99,19 @@ class LiveRun:
         return stage
 
 
-def _windowed_counts_job(run: LiveRun, stage: ArrivalStage, keys: str, size: str, slide: str | None, shape, **options) -> None:
-    """Write ``shape`` of each micro-batch's closed window counts to the output table."""
+def _windowed_counts_job(run: LiveRun, stage: ArrivalStage, keys: str, size: str, slide: str | None, shape=lambda c: c,
+                         top: int | None = None, **options) -> None:
+    """Write ``shape`` of each micro-batch's closed window counts, or of the ``top`` ones, to the output table."""
     counts = WindowCounts(run.spark, run.table("window_counts"), keys, size, slide, **options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{run.table('output')}/batch={batch_id}"
         if not path_exists(run.spark, f"{target}/_SUCCESS"):
-            write_once(shape(counts.closed(batch, batch_id)), target)
+            write_once(shape(counts.closed(batch, batch_id, top)), target)
 
     run.sink(stage.stream(), "windows", write)
 
 
-def _top(n: int, key: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda counts: top_n_per_window(counts, [key], n)
-
-
 def _views():
     return F.col("behavior") == F.lit("pv")
 
@@ -133,7 +129,7 @@ def hot_items_job(spark: SparkSession, base: str, root: str | None = None, max_f
     run = LiveRun(spark, "hot_items_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.USER_BEHAVIOR))
     if path_exists(spark, stage.stamped):
-        _windowed_counts_job(run, stage, "item_id long", "1 hour", "5 minutes", _top(3, "item_id"), where=_views())
+        _windowed_counts_job(run, stage, "item_id long", "1 hour", "5 minutes", top=3, where=_views())
     return run.read("output", _RANKED_ITEMS)
 
 
@@ -205,7 +201,7 @@ def hot_urls_job(spark: SparkSession, base: str, root: str | None = None, max_fi
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
                          prepare=_parse_and_quarantine(run))
     if path_exists(spark, stage.stamped):
-        _windowed_counts_job(run, stage, "url string", "10 minutes", "5 seconds", _top(5, "url"),
+        _windowed_counts_job(run, stage, "url string", "10 minutes", "5 seconds", top=5,
                              delay="60 seconds", lateness="60 seconds")
     return run.read("output", _RANKED_URLS)
 

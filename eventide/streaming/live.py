@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.functions.time import duration_micros, micros
+from eventide.operators.windows import count_spans, top_n_of_spans, windows_of
 from eventide.plans.scans import floor_div
 from eventide.streaming.arrival import END_OF_INPUT_US, write_once
 from eventide.streaming.revised import TimeLog
@@ -76,43 +77,57 @@ class WindowCounts:
         self.slide_us = duration_micros(slide) if slide else self.size_us
         if self.size_us % self.slide_us:
             raise ValueError("live windows need a size that is a whole number of slides")
+        self.per_window = self.size_us // self.slide_us
         self.delay_us, self.late_us, self.where = duration_micros(delay), duration_micros(lateness), where
         columns = ", ".join(filter(None, [keys, "ts timestamp, _first long, _n long"]))
         self.log = TimeLog(spark, f"{path}/slides", columns, max(self.size_us, 3_600_000_000))
         self.spark, self.marks = spark, f"{path}/marks"
 
-    def closed(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``window_start, window_end``, the keys and ``cnt`` of windows that close with this micro-batch."""
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, with their slide ``_s`` and the first window they may still enter."""
         slide = floor_div(F.col("event_us"), self.slide_us)
         open_from = floor_div(F.col("wm_us") - F.lit(self.late_us), self.slide_us)
-        n = self.size_us // self.slide_us
         counted = rows.filter(~F.col("end_of_input")) if self.where is None else rows.filter(~F.col("end_of_input") & self.where)
-        counted = counted.select(*self.keys, slide.alias("_s"), (F.greatest(slide, open_from) + 1).alias("_first"))
-        counted = counted.filter(F.col("_first") <= F.col("_s") + n).groupBy(*self.keys, "_s", "_first").agg(F.count(F.lit(1)).alias("_n"))
-        self.log.add(counted.withColumn("ts", F.timestamp_micros(F.col("_s") * F.lit(self.slide_us))), batch_id)
+        counted = counted.select(*self.keys, "wm_us", slide.alias("_s"), (F.greatest(slide, open_from) + 1).alias("_first"))
+        return counted.filter(F.col("_first") <= F.col("_s") + self.per_window)
 
+    def _add(self, counted: DataFrame, batch_id: int) -> None:
+        slides = counted.groupBy(*self.keys, "_s", "_first").agg(F.count(F.lit(1)).alias("_n"))
+        self.log.add(slides.withColumn("ts", F.timestamp_micros(F.col("_s") * F.lit(self.slide_us))), batch_id)
+
+    def _stored(self, batch_id: int, after: int | None) -> DataFrame:
+        """Counts of all micro-batches up to this one, without those that lie before the windows from ``after`` on."""
+        parts = self.log.parts()
+        if after is not None:
+            parts = {p for p in parts if (p + 1) * self.log.unit_us + self.size_us > after * self.slide_us}
+        stored = self.log.read(parts).filter(F.col("batch") <= batch_id)
+        return stored.withColumn("_last", floor_div(micros("ts"), self.slide_us) + self.per_window)
+
+    def closed(self, rows: DataFrame, batch_id: int, top: int | None = None) -> DataFrame:
+        """``window_start, window_end``, the keys and ``cnt`` of windows that close with this micro-batch.
+
+        With ``top``, only the keys of the ``top`` largest counts: ``window_end, rank``, the keys and ``cnt``.
+        """
+        self._add(self._counted(rows), batch_id)
         # Windows up to the watermark after this micro-batch are closed; those up to the one before it were given out.
-        write_once(rows.agg(F.max("event_us").alias("top_us")), f"{self.marks}/batch={batch_id}")
-        tops = self.spark.read.parquet(self.marks)
         before, now = (
-            None if top is None else (top - self.delay_us - self.late_us) // self.slide_us
-            for top in tops.agg(F.max(F.when(F.col("batch") < batch_id, F.col("top_us"))),
-                                F.max(F.when(F.col("batch") <= batch_id, F.col("top_us")))).first()
+            None if top_us is None else (top_us - self.delay_us - self.late_us) // self.slide_us
+            for top_us in event_times(rows, batch_id, self.marks)
         )
-        parts = self.log.parts()
-        if before is not None:
-            parts = {p for p in parts if (p + 1) * self.log.unit_us + self.size_us > before * self.slide_us}
-        stored = self.log.read(parts).filter(F.col("batch") <= batch_id)
         first = F.col("_first") if before is None else F.greatest("_first", F.lit(before + 1))
-        last = F.least(floor_div(micros("ts"), self.slide_us) + n, F.lit(now).cast("long"))
-        spread = stored.withColumn("_a", first).withColumn("_b", last).filter("_a <= _b")
-        spread = spread.groupBy(*self.keys, "_a", "_b").agg(F.sum("_n").alias("_n"))
-        ends = spread.select(*self.keys, "_n", F.explode(F.sequence("_a", "_b")).alias("_e"))
-        end_us = F.col("_e") * F.lit(self.slide_us)
-        return ends.groupBy("_e", *self.keys).agg(F.sum("_n").alias("cnt")).select(
-            F.timestamp_micros(end_us - F.lit(self.size_us)).alias("window_start"),
-            F.timestamp_micros(end_us).alias("window_end"), *self.keys, "cnt",
-        )
+        closing = self._stored(batch_id, before).withColumn("_first", first)
+        closing = closing.withColumn("_last", F.least("_last", F.lit(now).cast("long"))).filter("_first <= _last")
+        spans = count_spans(closing.select(*self.keys, "_first", "_last", "_n"), self.keys, self.per_window)
+        if top is not None:
+            return top_n_of_spans(spans, self.keys, top, self.slide_us, self.per_window)
+        return windows_of(spans, self.keys, self.size_us, self.slide_us)
+
+
+def event_times(rows: DataFrame, batch_id: int, path: str) -> tuple[int | None, int | None]:
+    """The greatest event time before and after a micro-batch, in microseconds; ``path`` keeps that of each one."""
+    write_once(rows.agg(F.max("event_us").alias("top_us")), f"{path}/batch={batch_id}")
+    top = lambda known: F.max(F.when(known, F.col("top_us")))
+    return tuple(rows.sparkSession.read.parquet(path).agg(top(F.col("batch") < batch_id), top(F.col("batch") <= batch_id)).first())
 
 
 def closed_distinct_counts(windows: DataFrame, of: str, count_name: str) -> DataFrame:
