@@ -210,32 +210,25 @@ def hot_urls_revisions(spark: SparkSession, base: str, root: str | None = None,
         seal: bool | None = None) -> DataFrame:
     """Every revised URL count of windows already closed on time, reopened by late rows.
 
-    The URL counts run in update mode; a revision is kept when its window had
-    closed (end at or before the on-time watermark of its micro-batch) and a
-    late row within the 60 s lateness changed its count. ``window_start,
+    A window had closed on time if it ended at or before the watermark that a
+    later row met. Each micro-batch gives the new count of every URL and closed
+    window that its late rows, at most 60 s behind, still entered. ``window_start,
     window_end, url, cnt, revision`` with ``revision`` the micro-batch number.
     """
     run = LiveRun(spark, "hot_urls_revisions", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ACCESS_LOG_LINES), delay="60 seconds", typed=False,
                          prepare=_parse_and_quarantine(run))
     if path_exists(spark, stage.stamped):
-        windows = open_windows(stage.stream(), "10 minutes", "5 seconds", delay="60 seconds",
-                               lateness="60 seconds", columns=["url", "wm_us"])
-        counts = windows.groupBy("t", "url").agg(
-            F.count(F.lit(1)).alias("cnt"), F.max("wm_us").alias("_wm")
-        )
-
-        def shape(batch: DataFrame, batch_id: int) -> DataFrame:
-            out = with_bounds(batch, "10 minutes")
-            reopened = F.col("_wm").isNotNull() & (F.unix_micros("window_end") <= F.col("_wm"))
-            return out.filter(reopened).select(
-                "window_start", "window_end", "url", "cnt", F.lit(batch_id).cast("long").alias("revision")
-            )
+        counts = WindowCounts(spark, run.table("window_counts"), "url string", "10 minutes", "5 seconds",
+                              delay="60 seconds", lateness="60 seconds")
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            write_once(shape(batch, batch_id), f"{run.table('output')}/batch={batch_id}")
+            target = f"{run.table('output')}/batch={batch_id}"
+            if not path_exists(spark, f"{target}/_SUCCESS"):
+                revision = F.lit(batch_id).cast("long").alias("revision")
+                write_once(counts.reopened(batch, batch_id).select("*", revision), target)
 
-        run.sink(counts, "revisions", write, mode="update")
+        run.sink(stage.stream(), "revisions", write)
     return run.read("output", "window_start timestamp, window_end timestamp, url string, cnt long, revision long")
 
 

@@ -122,6 +122,18 @@ class WindowCounts:
             return top_n_of_spans(spans, self.keys, top, self.slide_us, self.per_window)
         return windows_of(spans, self.keys, self.size_us, self.slide_us)
 
+    def reopened(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """New counts of windows that had closed on time and that late rows of this micro-batch still entered."""
+        counted = self._counted(rows)
+        self._add(counted, batch_id)
+        late = counted.withColumn("_last", F.least(F.col("_s") + self.per_window, floor_div(F.col("wm_us"), self.slide_us)))
+        late = late.filter(F.col("wm_us").isNotNull() & (F.col("_first") <= F.col("_last")))
+        late = late.groupBy(*self.keys, "_first", "_last").agg(F.count(F.lit(1)).alias("_late")).withColumn("_n", F.lit(0).cast("long")).persist()
+        stored = self._stored(batch_id, late.agg(F.min("_first")).first()[0]).withColumn("_late", F.lit(0).cast("long"))
+        columns = [*self.keys, "_first", "_last", "_n", "_late"]
+        spans = count_spans(stored.select(*columns).union(late.select(*columns)), self.keys, self.per_window, ["_n", "_late"])
+        return windows_of(spans.filter("_late > 0"), self.keys, self.size_us, self.slide_us)
+
 
 def event_times(rows: DataFrame, batch_id: int, path: str) -> tuple[int | None, int | None]:
     """The greatest event time before and after a micro-batch, in microseconds; ``path`` keeps that of each one."""

@@ -170,3 +170,24 @@ def test_an_open_log_takes_later_rows_and_a_closed_one_refuses_them(spark, tmp_p
     _append(spark, log, "user_behavior", hour(3), schema)
     with pytest.raises(Exception, match="was closed"):
         jobs.page_views_job(spark, log, root=root)
+
+
+LINES = "seq long, line string"
+
+
+def test_revisions_after_a_restart_count_rows_of_both_runs(spark, tmp_path):
+    """Made-up requests: one 70 s behind the newest reopens the two windows that ended since."""
+    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
+    line = lambda m, s, url: f"10.0.0.1 7 - 02/03/2026:10:{m:02}:{s:02} +0000 GET {url}"
+    _append(spark, log, "access_log_lines", [(1, line(0, 1, "/a")), (2, line(11, 13, "/b"))], LINES)
+    assert jobs.hot_urls_revisions(spark, log, root=root).count() == 0
+    _append(spark, log, "access_log_lines", [(3, line(10, 3, "/b")), (4, line(0, 12, "/a"))], LINES)
+    found = jobs.hot_urls_revisions(spark, log, root=root, seal=True).collect()
+    assert {(r.window_end.strftime("%M:%S"), r.url, r.cnt) for r in found} == {("10:05", "/b", 1), ("10:10", "/b", 1)} | {
+        (f"{m:02}:{s:02}", "/a", n) for m, s, n in LATE_A
+    }
+    assert not (tmp_path / "state/checkpoints/revisions/state").exists()
+
+
+# The late request for /a at 10:00:12 still enters windows that end after 09:13; those up to 10:10 had closed.
+LATE_A = [(9, 15 + 5 * i, 2) for i in range(9)] + [(10, 0, 2), (10, 5, 1), (10, 10, 1)]
