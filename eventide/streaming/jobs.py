@@ -25,9 +25,11 @@ from eventide.plans.scans import floor_div, prefix_aggregate
 from eventide.session import ensure_utc, new_run_dir
 from eventide.streaming.arrival import ArrivalStage, path_exists, stream_path, write_once
 from eventide.streaming.live import (
+    WaitingRows,
     WindowCounts,
     batch_writer,
     closed_distinct_counts,
+    event_times,
     open_windows,
     with_bounds,
 )
@@ -476,29 +478,38 @@ def login_fail_job(spark: SparkSession, base: str, root: str | None = None, max_
 
 def login_fail_pattern_job(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger=None,
         seal: bool | None = None) -> DataFrame:
-    """Two adjacent login failures under 2 s apart in event-time order, 5 s of disorder allowed."""
-    from eventide.streaming import keyed
+    """Two adjacent login failures under 2 s apart in event-time order, 5 s of disorder allowed.
 
-    _ship_by_value(keyed)
+    A row is compared with the one before it once the watermark has passed it. Rows
+    that it hasn't passed, or by less than 2 s, wait for the next micro-batch.
+    """
+    from eventide.operators.logins import login_fail_pattern
 
     run = LiveRun(spark, "login_fail_pattern_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.LOGIN_LOG), delay="5 seconds")
+    delay_us, within_us = duration_micros("5 seconds"), duration_micros("2 seconds")
+    columns = "user_id long, event_type string, ts timestamp, seq long"
+    waiting = WaitingRows(spark, run.table("waiting"), columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{run.table('output')}/batch={batch_id}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        before, now = event_times(batch, batch_id, run.table("event_times"))
+        if now is None:
+            return
+        in_time = ~F.col("end_of_input") & (F.col("wm_us").isNull() | (F.col("event_us") > F.col("wm_us")))
+        names = StructType.fromDDL(columns).names
+        rows = waiting.before(batch_id).select(names).union(batch.filter(in_time).select(names)).persist()
+        waiting.keep(rows.filter(micros("ts") > F.lit(now - delay_us - within_us)), batch_id)
+        passed = micros("last_fail_ts") <= F.lit(now - delay_us)
+        if before is not None:
+            passed &= micros("last_fail_ts") > F.lit(before - delay_us)
+        write_once(login_fail_pattern(rows.filter(micros("ts") <= F.lit(now - delay_us))).filter(passed), target)
+        rows.unpersist()
+
     if path_exists(spark, stage.stamped):
-        kept = stage.stream().filter(
-            F.col("end_of_input") | F.col("wm_us").isNull() | (F.col("event_us") > F.col("wm_us"))
-        )
-        alerts = (
-            kept.withWatermark("ts", "6 seconds")
-            .select("user_id", "event_type", "event_us", "seq", "end_of_input", "ts")
-            .groupBy("user_id")
-            .applyInPandasWithState(
-                keyed.adjacent_failure_alerts(duration_micros("2 seconds")),
-                keyed.ALERT_SCHEMA,
-                "last_type string, last_us long, buf_us array<long>, buf_seq array<long>, buf_type array<string>",
-                "append", "EventTimeTimeout",
-            )
-        )
-        run.sink(alerts, "alerts", batch_writer(run.table("output"), lambda b: _alerts(b, "login fail")))
+        run.sink(stage.stream(), "alerts", write)
     return run.read("output", _ALERTS)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from eventide.functions.time import duration_micros, micros
 from eventide.operators.windows import count_spans, top_n_of_spans, windows_of
 from eventide.plans.scans import floor_div
-from eventide.streaming.arrival import END_OF_INPUT_US, write_once
+from eventide.streaming.arrival import END_OF_INPUT_US, child_names, write_once
 from eventide.streaming.revised import TimeLog
 
 
@@ -142,6 +142,24 @@ def event_times(rows: DataFrame, batch_id: int, path: str) -> tuple[int | None,
     return tuple(rows.sparkSession.read.parquet(path).agg(top(F.col("batch") < batch_id), top(F.col("batch") <= batch_id)).first())
 
 
+class WaitingRows:
+    """Rows that wait for later ones: each micro-batch writes all that still wait after it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows left by the micro-batch before this one."""
+        done = [int(name.split("=")[1]) for name in child_names(self.spark, self.path) if name.startswith("batch=")]
+        last = max((b for b in done if b < batch_id), default=None)
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={last}")
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        write_once(rows, f"{self.path}/batch={batch_id}")
+
+
 def closed_distinct_counts(windows: DataFrame, of: str, count_name: str) -> DataFrame:
     """Distinct values of ``of`` per window, emitted once each window has closed."""
     return windows.dropDuplicates(["t", of]).groupBy("t").agg(F.count(F.lit(1)).alias(count_name))

@@ -191,3 +191,10 @@ def test_revisions_after_a_restart_count_rows_of_both_runs(spark, tmp_path):
 
 # The late request for /a at 10:00:12 still enters windows that end after 09:13; those up to 10:10 had closed.
 LATE_A = [(9, 15 + 5 * i, 2) for i in range(9)] + [(10, 0, 2), (10, 5, 1), (10, 10, 1)]
+
+
+def test_only_logins_near_the_watermark_wait_for_the_next_batch(spark, tmp_path):
+    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
+    _append(spark, log, "login_log", [(i, "1.1.1.1", "fail", i, i) for i in range(100)], "user_id long, ip string, event_type string, ts long, seq long")
+    jobs.login_fail_pattern_job(spark, log, root=root)
+    assert sorted(r.ts.timestamp() for r in spark.read.parquet(f"{root}/tables/waiting/batch=0").collect()) == list(range(93, 100))
