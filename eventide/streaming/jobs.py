@@ -518,34 +518,36 @@ def order_timeout_job(spark: SparkSession, base: str, root: str | None = None, m
     """Each created order paid within 15 minutes or timed out; rows behind the watermark are dropped.
 
     Paid orders go to the main output, timeouts to a side output
-    (``output/status=paid`` and ``output/status=timeout``).
+    (``output/status=paid`` and ``output/status=timeout``). Creates without a pay
+    whose deadline is still to come wait for the next micro-batch.
     """
-    from eventide.streaming import keyed
-
-    _ship_by_value(keyed)
+    from eventide.operators.orders import CREATE, PAY, followed_by
 
     run = LiveRun(spark, "order_timeout_job", root, max_files_per_trigger, seal)
     stage = run.arrivals(T.table_path(base, T.ORDER_LOG))
-    if path_exists(spark, stage.stamped):
-        kept = stage.stream().filter(
-            F.col("end_of_input") | F.col("wm_us").isNull() | (F.col("event_us") >= F.col("wm_us"))
-        )
-        results = (
-            kept.withWatermark("ts", "1 second")
-            .select("order_id", "event_type", "event_us", "seq", "end_of_input", "ts")
-            .groupBy("order_id")
-            .applyInPandasWithState(
-                keyed.payment_deadlines(duration_micros("15 minutes")),
-                keyed.ORDER_RESULT_SCHEMA, "pending array<long>", "append", "EventTimeTimeout",
-            )
-        )
+    columns = "order_id long, event_type string, ts timestamp, seq long"
+    waiting = WaitingRows(spark, run.table("waiting"), columns)
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            target = f"{run.table('output')}/batch={batch_id}"
-            if not path_exists(spark, f"{target}/_SUCCESS"):
-                batch.filter(F.col("order_id").isNotNull()).write.mode("overwrite").partitionBy("status").parquet(target)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{run.table('output')}/batch={batch_id}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        _, now = event_times(batch, batch_id, run.table("event_times"))
+        if now is None:
+            return
+        in_time = ~F.col("end_of_input") & (F.col("wm_us").isNull() | (F.col("event_us") >= F.col("wm_us")))
+        names = StructType.fromDDL(columns).names
+        rows = waiting.before(batch_id).select(names).union(batch.filter(in_time & F.col("order_id").isNotNull()).select(names)).persist()
+        creates = followed_by(rows, "order_id", CREATE, PAY, "15 minutes").persist()
+        settled = F.col("next_ts").isNotNull() | (micros("ts") + F.lit(duration_micros("15 minutes")) <= F.lit(now))
+        waiting.keep(creates.filter(~settled).select("order_id", F.lit(CREATE).alias("event_type"), "ts", "seq"), batch_id)
+        status = F.when(F.col("matched"), "paid").otherwise("timeout").alias("status")
+        creates.filter(settled).select("order_id", status).write.mode("overwrite").partitionBy("status").parquet(target)
+        creates.unpersist()
+        rows.unpersist()
 
-        run.sink(results, "orders", write)
+    if path_exists(spark, stage.stamped):
+        run.sink(stage.stream(), "orders", write)
     return run.read("output", "order_id long, status string").select("order_id", "status")
 
 

@@ -13,11 +13,8 @@ from collections.abc import Iterator
 import pandas as pd
 
 FAIL = "fail"
-CREATE = "create"
-PAY = "pay"
 
 ALERT_SCHEMA = "user_id long, first_us long, last_us long"
-ORDER_RESULT_SCHEMA = "order_id long, status string"
 
 
 def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -54,87 +51,3 @@ def previous_failure_alerts(within_us: int):
             yield pd.DataFrame({"user_id": [key[0]] * len(firsts), "first_us": firsts, "last_us": lasts})
 
     return process
-
-
-def adjacent_failure_alerts(within_us: int):
-    """Alerts for two failures adjacent in event-time order, less than ``within_us`` apart.
-
-    Rows come out of order, so each user's rows wait in a buffer until the
-    watermark passes them and are then released in ``ts, seq`` order; the
-    last released row is kept to pair with the next one. A timer at the
-    earliest buffered time wakes the key when the watermark moves on.
-    """
-
-    def process(key, frames, state):
-        if state.exists:
-            last_type, last_us, buf_us, buf_seq, buf_type = state.get
-            buf = pd.DataFrame({"event_us": list(buf_us), "seq": list(buf_seq), "event_type": list(buf_type)})
-        else:
-            last_type, last_us = None, None
-            buf = pd.DataFrame({"event_us": [], "seq": [], "event_type": []})
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]][["event_us", "seq", "event_type"]]
-                buf = pd.concat([buf, rows], ignore_index=True)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        buf = buf.sort_values(["event_us", "seq"], kind="stable")
-        ready = buf[buf["event_us"] <= wm_us]
-        rest = buf[buf["event_us"] > wm_us]
-        firsts, lasts = [], []
-        for kind, t in zip(ready["event_type"].tolist(), ready["event_us"].tolist()):
-            if kind == FAIL and last_type == FAIL and t - last_us < within_us:
-                firsts.append(last_us)
-                lasts.append(int(t))
-            last_type, last_us = kind, int(t)
-        if rest.empty and last_type is None:
-            state.remove()
-        else:
-            state.update((
-                last_type, None if last_us is None else int(last_us),
-                [int(v) for v in rest["event_us"]], [int(v) for v in rest["seq"]], list(rest["event_type"]),
-            ))
-            if not rest.empty:
-                state.setTimeoutTimestamp(int(rest["event_us"].min()) // 1000 + 1)
-        if firsts:
-            yield pd.DataFrame({"user_id": [key[0]] * len(firsts), "first_us": firsts, "last_us": lasts})
-
-    return process
-
-
-def payment_deadlines(timeout_us: int):
-    """Each create is paid by the first pay after it within the timeout, or times out.
-
-    Rows of a key arrive in event-time order (late rows are dropped before).
-    State: the creates still waiting. A pay settles every waiting create; the
-    watermark passing ``create + timeout`` times the create out.
-    """
-
-    def process(key, frames, state):
-        pending = list(state.get[0]) if state.exists else []
-        ids, statuses = [], []
-        if not state.hasTimedOut:
-            rows = _rows(frames)
-            if not rows.empty:
-                rows = rows[~rows["end_of_input"]].sort_values(["event_us", "seq"], kind="stable")
-                for kind, t in zip(rows["event_type"].tolist(), rows["event_us"].tolist()):
-                    if kind == CREATE:
-                        pending.append(int(t))
-                    elif kind == PAY and pending:
-                        statuses += ["paid" if t - c < timeout_us else "timeout" for c in pending]
-                        ids += [key[0]] * len(pending)
-                        pending = []
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        expired = [c for c in pending if c + timeout_us <= wm_us]
-        pending = [c for c in pending if c + timeout_us > wm_us]
-        statuses += ["timeout"] * len(expired)
-        ids += [key[0]] * len(expired)
-        if pending:
-            state.update((pending,))
-            state.setTimeoutTimestamp((min(pending) + timeout_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if ids:
-            yield pd.DataFrame({"order_id": ids, "status": statuses})
-
-    return process

@@ -198,3 +198,10 @@ def test_only_logins_near_the_watermark_wait_for_the_next_batch(spark, tmp_path)
     _append(spark, log, "login_log", [(i, "1.1.1.1", "fail", i, i) for i in range(100)], "user_id long, ip string, event_type string, ts long, seq long")
     jobs.login_fail_pattern_job(spark, log, root=root)
     assert sorted(r.ts.timestamp() for r in spark.read.parquet(f"{root}/tables/waiting/batch=0").collect()) == list(range(93, 100))
+
+
+def test_only_open_orders_wait_for_the_next_batch(spark, tmp_path):
+    log, root = str(tmp_path / "logs"), str(tmp_path / "state")
+    _append(spark, log, "order_log", [(i, "create", "", 60 * i, i) for i in range(100)], ORDERS)
+    assert jobs.order_timeout_job(spark, log, root=root).count() == 85
+    assert spark.read.parquet(f"{root}/tables/waiting/batch=0").count() == 15
