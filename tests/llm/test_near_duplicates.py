@@ -83,3 +83,13 @@ def test_odd_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "2", "9", "None"]
     assert N.keep_one_each(docs.limit(0)).count() == 0
+
+
+def test_band_keys_travel_in_few_rows(spark):
+    """Made-up texts: every second one is like the one before it."""
+    rows = [(i, f"{i // 2} " * 9 + "a b c d e f") for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    keys = N.band_keys(docs, N.word_shingles(4), True, (30, 6), 10).cache()
+    assert keys.count() <= 11
+    found = {r["id"]: r["component"] for r in N.neighbourhoods(keys).collect()}
+    assert all(found[i] == found[i + 1] for i in range(0, 400, 2))
