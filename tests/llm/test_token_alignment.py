@@ -1,6 +1,8 @@
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -68,3 +70,17 @@ def test_repeated_null_and_no_documents(spark):
     got = A.aligned_tokens(docs, *files).collect()
     assert sorted(r["count_sum"] for r in got) == [0, 6, 6, 6]
     assert A.aligned_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_memory_of_a_large_batch(spark):
+    """Many texts at once take little more memory than a few."""
+    t = A.Tokenizers(*[os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    texts = pa.array(["The quick brown fox jumps over the lazy dog, again. " * 40] * 1500)
+    tracemalloc.start()
+    n = 0
+    for start, end, *tokens in t.encode(texts):
+        n += len(A.Aligned(t, *tokens).texts())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts)
+    assert peak < 80e6, peak
