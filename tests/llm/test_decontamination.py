@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from eventide.llm import decontamination as D
 
@@ -54,3 +55,18 @@ def test_equals_a_direct_comparison(spark):
     assert {r["doc_id"] for r in clean.collect()} == {d for d, r in got.items() if not r["contaminated"]}
     assert D.with_contamination(table, benchmark.limit(0), ["doc_id"]).where("n_hit > 0").count() == 0
     assert D.clean_documents(table.limit(0), benchmark).count() == 0
+
+
+def test_counting_words_is_no_slower_than_splitting(spark):
+    text = "Some words, 12 numbers; naïve café 日本 and a_b. " * 400
+    docs = spark.range(1500, numPartitions=2).select(D.F.concat(D.F.col("id").cast("string"), D.F.lit(" " + text)).alias("text")).cache()
+    ways = [D.F.regexp_count("text", D.F.lit(D.WORD_ANY_CASE)), D.F.size(D.words(D.F.col("text")))]
+    assert docs.select(*map(D.F.sum, ways)).first()[:] == (1500 * (1 + len(words(text))),) * 2
+    best = [float("inf")] * 2
+    for _ in range(3):
+        for k, way in enumerate(ways):
+            start = time.perf_counter()
+            docs.select(D.F.sum(way)).collect()
+            best[k] = min(best[k], time.perf_counter() - start)
+    docs.unpersist()
+    assert best[0] < 1.5 * best[1]
