@@ -45,3 +45,11 @@ def test_short_lines_that_differ_in_a_letter_or_word(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")
     assert {r["doc_id"]: r["n_removed"] for r in L.with_lines_kept(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0}
+
+
+def test_only_lines_with_links_are_returned(spark):
+    """Lines in other cases have the same shingles and are linked; most lines stand alone and take no further part."""
+    text = ["one line of some words", "One line of SOME words", "one line of some words!", "another text", "and a third one"]
+    docs = spark.createDataFrame(list(enumerate(text)), "id long, text string")
+    found = L.linked_texts(docs, L.char_shingles(L.SHINGLE), len(text), bands=L.BANDS)
+    assert {r["id"]: r["component"] for r in found.collect()} == {0: 0, 1: 0, 2: 0}
