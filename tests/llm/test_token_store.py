@@ -51,3 +51,14 @@ def test_repeated_null_and_no_documents(spark, tmp_path):
     assert sorted(r["start"] for r in got)[:2] == [0, got[0]["n_tokens"]] and len(got) == 4
     T.write_tokens(docs.limit(0), str(tmp_path / "none"), T.tokenizer_file())
     assert T.per_document(T.read_store(spark, str(tmp_path / "none")), "crc long", T.ids_crc32).count() == 0
+
+
+def test_long_documents_are_encoded_in_small_blocks(spark, tmp_path):
+    """A worker holds the pieces and ids of one block at a time, so blocks stay small."""
+    docs = spark.createDataFrame([(i, f"some words {i} " * 50_000) for i in range(6)], "doc_id long, text string").coalesce(1)
+    T.write_tokens(docs, str(tmp_path / "store"), T.tokenizer_file())
+    store = T.read_store(spark, str(tmp_path / "store"))
+    assert max(len(r["doc_ids"]) for r in store.select("doc_ids").collect()) <= 3
+    got = T.per_document(store, "crc long", T.ids_crc32).orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in got] == list(range(6))
+    assert [r["start"] for r in got] == [sum(r["n_tokens"] for r in got[:i]) for i in range(6)]
