@@ -53,3 +53,22 @@ def test_only_lines_with_links_are_returned(spark):
     docs = spark.createDataFrame(list(enumerate(text)), "id long, text string")
     found = L.linked_texts(docs, L.char_shingles(L.SHINGLE), len(text), bands=L.BANDS)
     assert {r["id"]: r["component"] for r in found.collect()} == {0: 0, 1: 0, 2: 0}
+
+
+def test_whole_texts_are_shuffled_once(spark):
+    """Documents lie in buckets, so the last join moves only the numbers of repeated lines."""
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "two\nthree")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = L.with_lines_kept(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lines_of_documents_with_the_same_id(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo"), (1, "three\nfour"), (2, "five")], "doc_id long, text string")
+    places = L.lines(docs).select("id", L.F.struct("doc_id", "at").alias("place"), "line")
+    found = L.lines_at(docs, places).select("line", "text").collect()
+    assert sorted(map(tuple, found)) == [(w, w) for w in sorted(["one", "two", "three", "four", "five"])]
