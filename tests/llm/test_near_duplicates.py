@@ -1,6 +1,9 @@
 import random
 import re
+import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import near_duplicates as N
@@ -93,3 +96,37 @@ def test_band_keys_travel_in_few_rows(spark):
     assert keys.count() <= 11
     found = {r["id"]: r["component"] for r in N.neighbourhoods(keys).collect()}
     assert all(found[i] == found[i + 1] for i in range(0, 400, 2))
+
+
+def test_more_signature_values_take_no_longer():
+    """All values come from the same few passes over a set."""
+    hashes, bounds = np.random.default_rng(1).integers(0, 2**64, 400_000, dtype=np.uint64), np.array([0, 150_000, 400_000])
+
+    def seconds(n):
+        start = time.process_time()
+        N._signatures(hashes, bounds, n, 1)
+        return time.process_time() - start
+
+    assert min(seconds(192) for _ in range(5)) < 3 * min(seconds(8) for _ in range(5))
+
+
+def test_signatures_agree_as_often_as_sets_are_similar():
+    rng = np.random.default_rng(2)
+    for both, own, pairs in [(1, 0, 50), (8, 1, 2000), (40, 5, 1000), (4000, 500, 50), (90_000, 11_250, 2)]:
+        shared = rng.integers(0, 2**64, (pairs, both), dtype=np.uint64)
+        a, b = (np.hstack([shared, rng.integers(0, 2**64, (pairs, own), dtype=np.uint64)]).ravel() for _ in range(2))
+        bounds = np.arange(pairs + 1) * (both + own)
+        same = N._signatures(a, bounds, 196, 1) == N._signatures(b, bounds, 196, 1)
+        assert same.shape == (pairs, 196)
+        assert abs(same.mean() - both / (both + 2 * own)) < 0.1 / pairs**0.25
+
+
+def test_runs_of_bytes_stay_within_their_text():
+    texts = ["", "abcde", "abc", "abcdefg", None, "a", "xabc", "abcd", "abc", "cdefg", "é", "abc\0\0"]
+    (_, _, block), = N.text_blocks(pa.array(texts))
+    hashes, bounds = N.char_shingles(5)(block)
+    data = [(text or "").encode() for text in texts]
+    runs = [[d[i : i + 5] for i in range(max(len(d) - 4, len(d) > 0))] for d in data]
+    assert list(np.diff(bounds)) == [len(r) for r in runs]
+    known = dict(zip(sum(runs, []), hashes))
+    assert [known[r] for r in sum(runs, [])] == list(hashes) and len(set(known.values())) == len(known)
